@@ -35,3 +35,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside an input folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def case_sensitive_names(spark: SparkSession) -> None:
+    """Resolve column names case-sensitively in this session.
+
+    One-hot columns are named after category text exactly as written, and two
+    categories may differ only in case (``UGX`` and ``ugx``).
+    """
+    spark.conf.set("spark.sql.caseSensitive", "true")
