@@ -202,3 +202,29 @@ def train_only_feature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     split = group_split(rows, "CustomerId", LABEL, test_share=0.2, seed=42).checkpoint(eager=True)
     state = fit_feature_state(split.where(F.col("split") == "train"))
     return state.transform(split, keep=["TransactionId", "split"])
+
+
+def feature_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape, column types and non-null counts of the written model input table."""
+    from payrisk.operators.profiling import table_overview
+
+    return table_overview(write_feature_table(spark, data_dir))
+
+
+def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Information value of each weight-of-evidence column against the proxy label.
+
+    IV = sum over categories of (good share - bad share) * woe, the usual
+    ranking of a categorical column's predictive strength.
+    """
+    rows = fx.fit_woe(labelled(clean(spark, data_dir)))
+    woe = spark.createDataFrame(rows, "feature string, category string, good double, bad double, woe double")
+    from pyspark.sql import Window
+
+    per_feature = Window.partitionBy("feature")
+    share = (F.col("good") / F.sum("good").over(per_feature)) - (F.col("bad") / F.sum("bad").over(per_feature))
+    return (
+        woe.withColumn("_iv", share * F.col("woe"))
+        .groupBy("feature")
+        .agg(F.sum("_iv").alias("information_value"), F.count("*").alias("categories"))
+    )

@@ -99,3 +99,19 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeling.class_distribution(attach_label(spark, data_dir), "is_high_risk").select(
         F.col("is_high_risk").cast("int").alias("is_high_risk"), "count", "pct", "rank"
     )
+
+
+def fraud_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, fraud cases and fraud share per fixed-centre customer segment.
+
+    Shows how the engagement-based proxy label lines up with observed fraud;
+    transactions without a customer form their own row with a null segment.
+    """
+    c = clean(spark, data_dir)
+    segments = labeling.proxy_labels_fixed_centres(c).select("CustomerId", "Cluster", "is_high_risk")
+    rows = c.select("CustomerId", "FraudResult").join(segments, "CustomerId", "left")
+    return rows.groupBy("Cluster", "is_high_risk").agg(
+        F.count("*").alias("transactions"),
+        F.sum("FraudResult").alias("fraud_cases"),
+        F.avg(F.col("FraudResult").cast("double")).alias("fraud_rate"),
+    )
