@@ -16,17 +16,20 @@ EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-
 
 
 def parse_event_time(text: Column) -> Column:
-    """Parse event-time text to a UTC ``timestamp_ntz``; null when invalid."""
+    """Parse event-time text to a UTC ``timestamp_ntz``; null when invalid.
+
+    One pattern match gates the text; the zone is then cut off by position and
+    the rest cast, so each row runs the regular expression once.
+    """
     s = F.trim(text)
-    date_part = F.regexp_extract(s, EVENT_TIME_PATTERN, 1)
-    time_part = F.regexp_extract(s, EVENT_TIME_PATTERN, 2)
-    zone = F.regexp_extract(s, EVENT_TIME_PATTERN, 4)
-    local = F.concat(date_part, F.lit(" "), time_part).try_cast("timestamp_ntz")
-    has_offset = F.length(zone) == 6
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    n = F.length(s)
+    has_z = s.endswith("Z")
+    has_offset = ~has_z & F.substring(s, -6, 1).isin("+", "-") & (F.substring(s, -3, 1) == ":")
+    body = F.when(has_z, F.substring(s, F.lit(1), n - 1)).when(has_offset, F.substring(s, F.lit(1), n - 6)).otherwise(s)
+    local = body.try_cast("timestamp_ntz")
+    sign = F.when(F.substring(s, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = F.when(
-        has_offset,
-        sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")),
+        has_offset, sign * (F.substring(s, -5, 2).cast("int") * 60 + F.substring(s, -2, 2).cast("int"))
     ).otherwise(F.lit(0))
     utc = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
     return F.when(s.rlike(EVENT_TIME_PATTERN), utc)

@@ -31,6 +31,7 @@ RAW_INPUTS = BASE_NUMERIC + fx.STAT_COLUMNS + fx.DATE_PARTS + [f"{c}_WOE" for c
 NUM_PREFIX = "num__"
 CURRENCY_PREFIX = "cat__CurrencyCode_"
 LABEL = "is_high_risk"
+FEATURE_INPUTS = ["TransactionId", "CustomerId", "CurrencyCode", *fx.WOE_COLUMNS, "Amount", "Value", "TransactionStartTime", "PricingStrategy"]
 
 
 @dataclass

@@ -14,9 +14,12 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, table_path(data_dir, "transactions"))
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean transactions of the feed in ``data_dir`` (lazy)."""
-    return clean_transactions(raw_transactions(spark, data_dir))
+RFM_INPUTS = ["TransactionId", "CustomerId", "Amount", "TransactionStartTime"]
+
+
+def clean(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Clean transactions of the feed in ``data_dir`` (lazy), optionally only some columns."""
+    return clean_transactions(raw_transactions(spark, data_dir), columns)
 
 
 def before_cutoff(df: DataFrame, cutoff: str = FIT_CUTOFF, time_col: str = "TransactionStartTime") -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators import features as fx, labeling
-from payrisk.operators.feature_state import LABEL, FeatureState, fit_feature_state
+from payrisk.operators.feature_state import FEATURE_INPUTS, LABEL, FeatureState, fit_feature_state
 from payrisk.operators.quantiles import exact_quantiles
 from payrisk.operators.scaling import fit_standard_scale, standard_scale
-from payrisk.plans.common import before_cutoff, clean
+from payrisk.plans.common import RFM_INPUTS, before_cutoff, clean
 from payrisk.session import case_sensitive_names, run_dir
 
 PROJECTION_COLUMNS = [
@@ -25,6 +25,9 @@ PROJECTION_COLUMNS = [
 ]
 
 
+WOE_INPUTS = RFM_INPUTS + fx.WOE_COLUMNS
+
+
 def labelled(clean_df: DataFrame) -> DataFrame:
     """Clean transactions with the fixed-centre proxy label of their customer."""
     labels = labeling.proxy_labels_fixed_centres(clean_df).select("CustomerId", "is_high_risk").checkpoint(eager=True)
@@ -33,17 +36,17 @@ def labelled(clean_df: DataFrame) -> DataFrame:
 
 def datetime_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC hour, day, month and year of every clean transaction."""
-    return clean(spark, data_dir).select("TransactionId", *[v.alias(k) for k, v in fx.date_parts().items()])
+    return clean(spark, data_dir, ["TransactionStartTime"]).select("TransactionId", *[v.alias(k) for k, v in fx.date_parts().items()])
 
 
 def customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount statistics of every customer over all clean transactions."""
-    return fx.customer_stats(clean(spark, data_dir))
+    return fx.customer_stats(clean(spark, data_dir, RFM_INPUTS))
 
 
 def attach_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean transaction with its customer's statistics fitted before the cutoff."""
-    c = clean(spark, data_dir)
+    c = clean(spark, data_dir, RFM_INPUTS)
     stats = fx.customer_stats(before_cutoff(c)).checkpoint(eager=True)
     out = fx.attach_customer_stats(c.select("TransactionId", "CustomerId"), stats, stats.count())
     return out.select("TransactionId", "CustomerId", *fx.STAT_COLUMNS)
@@ -51,20 +54,20 @@ def attach_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of evidence of every category of the five encoded columns."""
-    rows = fx.fit_woe(labelled(clean(spark, data_dir)))
+    rows = fx.fit_woe(labelled(clean(spark, data_dir, WOE_INPUTS)))
     return spark.createDataFrame(rows, "feature string, category string, good double, bad double, woe double")
 
 
 def woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted weight of evidence (before the cutoff) of each clean transaction."""
-    rows = labelled(clean(spark, data_dir)).checkpoint(eager=True)
+    rows = labelled(clean(spark, data_dir, WOE_INPUTS)).checkpoint(eager=True)
     woe = fx.fit_woe(before_cutoff(rows))
     return rows.select("TransactionId", *[v.alias(k) for k, v in fx.woe_columns(woe).items()])
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and Value with nulls filled by medians fitted before the cutoff."""
-    c = clean(spark, data_dir)
+    c = clean(spark, data_dir, ["Amount", "Value"])
     fit = before_cutoff(c).select(F.col("Amount").cast("double"), F.col("Value").cast("double"))
     q = exact_quantiles(fit, ["Amount", "Value"], [0.5])
     return c.select(
@@ -75,7 +78,7 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """CurrencyCode and ProductCategory with nulls filled by modes fitted before the cutoff."""
-    c = clean(spark, data_dir)
+    c = clean(spark, data_dir, ["CurrencyCode", "ProductCategory"])
     fit = before_cutoff(c)
     modes = {x: fx.mode_of(fit, x) for x in ("CurrencyCode", "ProductCategory")}
     return c.select("TransactionId", *[F.coalesce(F.col(x), F.lit(m)).alias(x) for x, m in modes.items()])
@@ -84,7 +87,7 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount, Value and PricingStrategy standardized over all clean rows, medians filled first."""
     cols = ["Amount", "Value", "PricingStrategy"]
-    c = clean(spark, data_dir).select("TransactionId", *[F.col(x).cast("double").alias(x) for x in cols])
+    c = clean(spark, data_dir, cols).select("TransactionId", *[F.col(x).cast("double").alias(x) for x in cols])
     q = exact_quantiles(c, cols, [0.5])
     filled = c.select("TransactionId", *[F.coalesce(F.col(x), F.lit(q[x][0.5])).alias(x) for x in cols])
     scale = fit_standard_scale(filled, cols)
@@ -93,7 +96,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per clean transaction and fitted currency, flag 1 on a match."""
-    c = clean(spark, data_dir)
+    c = clean(spark, data_dir, ["CurrencyCode"])
     fit = before_cutoff(c)
     mode = fx.mode_of(fit, "CurrencyCode")
     cats = fx.categories_of(fit, "CurrencyCode", mode)
@@ -107,13 +110,13 @@ def one_hot_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_label_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw inputs without FraudResult and ReceivedAt, beside the proxy label."""
-    rows = labelled(clean(spark, data_dir))
+    rows = labelled(clean(spark, data_dir, PROJECTION_COLUMNS))
     return rows.where(F.col(LABEL).isNotNull()).select(*PROJECTION_COLUMNS, F.col(LABEL).cast("int").alias(LABEL))
 
 
 def fit_full(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureState]:
     """Labelled clean rows and the feature state fitted on all of them."""
-    rows = labelled(clean(spark, data_dir)).checkpoint(eager=True)
+    rows = labelled(clean(spark, data_dir, FEATURE_INPUTS)).checkpoint(eager=True)
     return rows, fit_feature_state(rows)
 
 
@@ -198,7 +201,7 @@ def train_only_feature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from payrisk.operators.splitting import group_split
 
-    rows = labelled(clean(spark, data_dir)).where(F.col(LABEL).isNotNull()).checkpoint(eager=True)
+    rows = labelled(clean(spark, data_dir, FEATURE_INPUTS)).where(F.col(LABEL).isNotNull()).checkpoint(eager=True)
     split = group_split(rows, "CustomerId", LABEL, test_share=0.2, seed=42).checkpoint(eager=True)
     state = fit_feature_state(split.where(F.col("split") == "train"))
     return state.transform(split, keep=["TransactionId", "split"])
@@ -217,7 +220,7 @@ def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     IV = sum over categories of (good share - bad share) * woe, the usual
     ranking of a categorical column's predictive strength.
     """
-    rows = fx.fit_woe(labelled(clean(spark, data_dir)))
+    rows = fx.fit_woe(labelled(clean(spark, data_dir, WOE_INPUTS)))
     woe = spark.createDataFrame(rows, "feature string, category string, good double, bad double, woe double")
     from pyspark.sql import Window
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk.operators import labeling, rfm as rfm_ops
 from payrisk.operators.clustering import segment_costs
-from payrisk.plans.common import clean, raw_transactions
+from payrisk.plans.common import RFM_INPUTS, clean, raw_transactions
 from payrisk.session import run_dir, table_path
 from payrisk.sources import transactions as tx
 
@@ -32,29 +32,29 @@ def snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, Frequency and Monetary per customer."""
-    return rfm_ops.rfm(clean(spark, data_dir))
+    return rfm_ops.rfm(clean(spark, data_dir, RFM_INPUTS))
 
 
 def rfm_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized RFM per customer."""
-    z = labeling.standardize_rfm(rfm_ops.rfm(clean(spark, data_dir)))
+    z = labeling.standardize_rfm(rfm_ops.rfm(clean(spark, data_dir, RFM_INPUTS)))
     return z.select("CustomerId", *labeling.Z_COLUMNS)
 
 
 def rfm_segments_fixed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed-centre cluster of every customer."""
-    return labeling.segment_fixed_centres(clean(spark, data_dir)).customers.select("CustomerId", "Cluster")
+    return labeling.segment_fixed_centres(clean(spark, data_dir, RFM_INPUTS)).customers.select("CustomerId", "Cluster")
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster of every customer from the best of ten random k-means starts."""
-    seg, _ = labeling.segment_restarts(clean(spark, data_dir))
+    seg, _ = labeling.segment_restarts(clean(spark, data_dir, RFM_INPUTS))
     return seg.select("CustomerId", *labeling.Z_COLUMNS, "Cluster")
 
 
 def segment_cost_fixed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, squared error and centre of each fixed-centre cluster."""
-    seg = labeling.segment_fixed_centres(clean(spark, data_dir))
+    seg = labeling.segment_fixed_centres(clean(spark, data_dir, RFM_INPUTS))
     costs = segment_costs(seg.customers, labeling.Z_COLUMNS, seg.centres)
     return costs.select(
         "Cluster",
@@ -68,7 +68,7 @@ def segment_cost_fixed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean unscaled RFM of each fixed-centre cluster."""
-    return labeling.cluster_profiles(labeling.segment_fixed_centres(clean(spark, data_dir)).customers)
+    return labeling.cluster_profiles(labeling.segment_fixed_centres(clean(spark, data_dir, RFM_INPUTS)).customers)
 
 
 def high_risk_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,18 +78,18 @@ def high_risk_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proxy_label_fixed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer label from fixed-centre clustering."""
-    return labeling.proxy_labels_fixed_centres(clean(spark, data_dir)).select("CustomerId", "Cluster", "is_high_risk")
+    return labeling.proxy_labels_fixed_centres(clean(spark, data_dir, RFM_INPUTS)).select("CustomerId", "Cluster", "is_high_risk")
 
 
 def proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer label from the best of ten random k-means starts."""
-    seg, _ = labeling.segment_restarts(clean(spark, data_dir))
+    seg, _ = labeling.segment_restarts(clean(spark, data_dir, RFM_INPUTS))
     return labeling.label_customers(seg).select("CustomerId", "Cluster", "is_high_risk")
 
 
 def attach_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean transaction with its customer's fixed-centre label."""
-    c = clean(spark, data_dir)
+    c = clean(spark, data_dir, RFM_INPUTS)
     labels = labeling.proxy_labels_fixed_centres(c)
     return labeling.attach_label(c, labels).select("TransactionId", "CustomerId", "is_high_risk")
 
@@ -107,7 +107,7 @@ def fraud_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows how the engagement-based proxy label lines up with observed fraud;
     transactions without a customer form their own row with a null segment.
     """
-    c = clean(spark, data_dir)
+    c = clean(spark, data_dir, RFM_INPUTS + ["FraudResult"])
     segments = labeling.proxy_labels_fixed_centres(c).select("CustomerId", "Cluster", "is_high_risk")
     rows = c.select("CustomerId", "FraudResult").join(segments, "CustomerId", "left")
     return rows.groupBy("Cluster", "is_high_risk").agg(

@@ -71,7 +71,10 @@ def with_event_time(raw: DataFrame, name: str = "event_time") -> DataFrame:
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:
-    """Typed rows with a parsed event time, not yet de-duplicated."""
+    """Typed rows with a parsed event time, not yet de-duplicated.
+
+    Works on any projection of the feed that keeps TransactionStartTime.
+    """
     parsed = with_event_time(raw, "_event_time").where(F.col("_event_time").isNotNull())
     return parsed.select(
         *[
@@ -80,19 +83,28 @@ def clean_rows(raw: DataFrame) -> DataFrame:
             else nan_to_null(F.col(c)).alias(c)
             if c == "Amount"
             else F.col(c)
-            for c in COLUMNS
+            for c in raw.columns
         ]
     )
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``TransactionId`` with a parsed event time.
 
-    Copies of a ``TransactionId`` are identical, so keeping any one of them is
-    exact. The shuffle is on ``TransactionId``, which spreads evenly even when a
-    single customer holds a large share of the rows.
+    Copies of a ``TransactionId`` are identical in every column, so removing
+    repeated whole rows keeps exactly one row per id. That is a hash
+    aggregation on all columns (no sort, partial de-duplication before the
+    shuffle), spread by the row hash, so a customer holding a large share of
+    the rows does not concentrate in one task.
+
+    ``columns`` narrows the table first (TransactionId and the event time are
+    always kept), so the scan reads only those columns; removing repeated rows
+    of a narrower projection still leaves one row per id.
     """
-    return clean_rows(raw).dropDuplicates(["TransactionId"])
+    if columns is not None:
+        keep = ["TransactionId", "TransactionStartTime"] + [c for c in columns if c not in ("TransactionId", "TransactionStartTime")]
+        raw = raw.select(*[c for c in COLUMNS if c in keep])
+    return clean_rows(raw).distinct()
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
