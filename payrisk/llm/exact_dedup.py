@@ -127,11 +127,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     firsts = entries.where("content is not null")
     spark = docs.sparkSession
     depth, slots = directory(firsts, 4 * partitions(docs))
+    # At most 4 * 2**DEEPEST slots for each shuffle partition, whatever the input: small enough to broadcast.
     buckets = spark.createDataFrame(slots, "slot long, bucket long")
     owned = (
         firsts.select("entry", "hash", "content", "rows", "best_row", "best_id", "best_points")
         .withColumn("slot", _slot(depth))
-        .join(buckets, "slot")
+        .join(F.broadcast(buckets), "slot")
         .repartition(partitions(docs), "bucket")
         .sortWithinPartitions("hash", "entry")
         .drop("slot", "bucket")
