@@ -109,6 +109,7 @@ def kmeans_restarts(
     """Fit MLlib k-means from each seed and keep the cheapest start.
 
     Returns the points with ``cluster_col`` and the winning training cost.
+    Clusters are numbered by the ascending first coordinate of their centres.
     """
     seeds = list(range(42, 52)) if seeds is None else seeds
     vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(points)
@@ -118,5 +119,7 @@ def kmeans_restarts(
         cost = model.summary.trainingCost
         if best is None or cost < best[1]:
             best = (model, cost)
-    out = best[0].transform(vec).withColumn(cluster_col, F.col("_pred").cast("int")).drop("_features", "_pred")
+    first = [float(centre[0]) for centre in best[0].clusterCenters()]
+    numbers = F.array(*[F.lit(sorted(first).index(x)) for x in first])
+    out = best[0].transform(vec).withColumn(cluster_col, F.get(numbers, F.col("_pred"))).drop("_features", "_pred")
     return out, float(best[1])

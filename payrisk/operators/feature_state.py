@@ -5,11 +5,11 @@ Fitting reads the rows a few times: customer statistics (one grouped pass),
 weight of evidence (one grouped pass over five stacked columns), currency mode
 and categories, then the 16 raw inputs are written once as a checkpoint and
 their medians (exact, by histogram refinement) and mean and scale (one pass)
-are fitted on it. Applying the state is a projection plus one keyed join on
-CustomerId.
+are fitted on it. Applying the state is a projection plus joins on
+CustomerId and on the encoded categories.
 
-The state saves to a folder: scalar parameters and the small lookups as one
-JSON document, customer statistics as Parquet. Both are written and read
+The state saves to a folder: scalar parameters as one JSON document, weight of
+evidence and customer statistics as Parquet. Both are written and read
 through Spark, so the folder may live on any file system the cluster reads.
 """
 
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from payrisk.operators import features as fx
 from payrisk.operators.quantiles import exact_quantiles
 from payrisk.operators.scaling import fit_standard_scale, standard_scale
-from payrisk.session import case_sensitive_names
 
 BASE_NUMERIC = ["Amount", "Value", "PricingStrategy"]
 RAW_INPUTS = BASE_NUMERIC + fx.STAT_COLUMNS + fx.DATE_PARTS + [f"{c}_WOE" for c in fx.WOE_COLUMNS]
@@ -40,9 +39,8 @@ class FeatureState:
     scale: dict[str, tuple[float | None, float]]
     currency_mode: str | None
     currencies: list[str]
-    woe: list[tuple]
+    woe: DataFrame
     customer_stats: DataFrame
-    customer_rows: int
     extra: dict = field(default_factory=dict)
 
     @property
@@ -57,13 +55,14 @@ class FeatureState:
     def raw_inputs(self, df: DataFrame) -> DataFrame:
         """The 16 unscaled inputs beside the original columns."""
         x = df.withColumns(fx.date_parts())
-        x = fx.attach_customer_stats(x, self.customer_stats, self.customer_rows)
-        return x.withColumns(fx.woe_columns(self.woe))
+        return fx.attach_woe(fx.attach_customer_stats(x, self.customer_stats), self.woe)
 
     def transform(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-        """``keep`` columns, the model inputs, and the label when ``df`` has it."""
+        """``keep`` columns, the model inputs, and the label when ``df`` has it.
+
+        Currencies may differ only in case; ``df`` is then of a ``feature_session``.
+        """
         keep = ["TransactionId"] if keep is None else keep
-        case_sensitive_names(df.sparkSession)
         x = self.raw_inputs(df)
         nums = [
             standard_scale(F.coalesce(F.col(c).cast("double"), F.lit(self.medians[c])), *self.scale[c]).alias(NUM_PREFIX + c)
@@ -81,8 +80,6 @@ class FeatureState:
                 "scale": {k: list(v) for k, v in self.scale.items()},
                 "currency_mode": self.currency_mode,
                 "currencies": self.currencies,
-                "woe": [list(r) for r in self.woe],
-                "customer_rows": self.customer_rows,
                 "output_names": self.output_names,
                 "extra": self.extra,
             }
@@ -93,20 +90,19 @@ class FeatureState:
         spark = self.customer_stats.sparkSession
         spark.createDataFrame([(self.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/params")
         self.customer_stats.write.mode("overwrite").parquet(f"{path}/customer_stats")
+        self.woe.write.mode("overwrite").parquet(f"{path}/woe")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureState":
         text = "".join(r["value"] for r in spark.read.text(f"{path}/params").collect())
         p = json.loads(text)
-        stats = spark.read.parquet(f"{path}/customer_stats")
         return cls(
             medians=p["medians"],
             scale={k: (v[0], v[1]) for k, v in p["scale"].items()},
             currency_mode=p["currency_mode"],
             currencies=p["currencies"],
-            woe=[tuple(r) for r in p["woe"]],
-            customer_stats=stats,
-            customer_rows=p["customer_rows"],
+            woe=spark.read.parquet(f"{path}/woe"),
+            customer_stats=spark.read.parquet(f"{path}/customer_stats"),
             extra=p.get("extra", {}),
         )
 
@@ -117,14 +113,13 @@ def fit_feature_state(rows: DataFrame, label_col: str = LABEL) -> FeatureState:
     Weight of evidence uses the rows with a label; everything else uses all rows.
     """
     stats = fx.customer_stats(rows).checkpoint(eager=True)
-    customer_rows = stats.count()
-    woe = fx.fit_woe(rows, fx.WOE_COLUMNS, label_col)
+    woe = fx.fit_woe(rows, fx.WOE_COLUMNS, label_col).checkpoint(eager=True)
     mode = fx.mode_of(rows, "CurrencyCode")
     currencies = fx.categories_of(rows, "CurrencyCode", mode)
-    partial = FeatureState({}, {}, mode, currencies, woe, stats, customer_rows)
+    partial = FeatureState({}, {}, mode, currencies, woe, stats)
     raw = partial.raw_inputs(rows).select(*[F.col(c).cast("double").alias(c) for c in RAW_INPUTS]).checkpoint(eager=True)
     q = exact_quantiles(raw, RAW_INPUTS, [0.5])
     medians = {c: q[c][0.5] for c in RAW_INPUTS}
     filled = raw.select(*[F.coalesce(F.col(c), F.lit(medians[c])).alias(c) for c in RAW_INPUTS])
     scale = fit_standard_scale(filled, RAW_INPUTS)
-    return FeatureState(medians, scale, mode, currencies, woe, stats, customer_rows)
+    return FeatureState(medians, scale, mode, currencies, woe, stats)

@@ -1,26 +1,19 @@
 """Transaction-level model inputs: date parts, customer amount statistics,
 weight of evidence, imputation and one-hot currency.
 
-Fitted lookups are kept by size. Weight-of-evidence tables and currency
-categories have one row per category, so they are brought to the driver only
-after a row count proves them small, and applied as map literals inside the
-projection (no join, no shuffle). Customer statistics have one row per
-customer and grow with the data: they stay a distributed table and are joined
-by key, broadcast only when a count shows they fit.
+Fitted lookups (a row per customer or category) are tables joined by key, however
+many rows they have; adaptive execution picks the join and splits a key that
+holds a large share of the transactions.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DATE_PARTS = ["TransactionHour", "TransactionDay", "TransactionMonth", "TransactionYear"]
 STAT_COLUMNS = ["TotalTransactionAmount", "AverageTransactionAmount", "TransactionCount", "StdTransactionAmount"]
 WOE_COLUMNS = ["ProviderId", "ProductId", "ProductCategory", "ChannelId", "CountryCode"]
-MAX_LOOKUP_ROWS = 100_000
-BROADCAST_ROWS = 2_000_000
 
 
 def date_parts(time_col: str = "TransactionStartTime") -> dict[str, Column]:
@@ -53,20 +46,9 @@ def customer_stats(df: DataFrame, customer_col: str = "CustomerId", amount_col:
     )
 
 
-def keyed_join(df: DataFrame, table: DataFrame, key: str, rows: int | None = None) -> DataFrame:
-    """Left join of a per-key table; broadcast only when ``rows`` is known small.
-
-    Otherwise both sides shuffle on ``key`` and adaptive execution splits a
-    key that holds a large share of ``df``.
-    """
-    if rows is not None and rows <= BROADCAST_ROWS:
-        table = F.broadcast(table)
-    return df.join(table, key, "left")
-
-
-def attach_customer_stats(df: DataFrame, stats: DataFrame, rows: int | None = None, customer_col: str = "CustomerId") -> DataFrame:
+def attach_customer_stats(df: DataFrame, stats: DataFrame, customer_col: str = "CustomerId") -> DataFrame:
     """Each row with its customer's four statistics; unknown or null customers get 0."""
-    joined = keyed_join(df, stats, customer_col, rows)
+    joined = df.join(stats, customer_col, "left")
     return joined.withColumns(
         {
             c: F.coalesce(F.col(c), F.lit(0).cast("bigint" if c == "TransactionCount" else "double"))
@@ -97,53 +79,25 @@ def woe_counts(df: DataFrame, cols: list[str], label_col: str = "is_high_risk")
     )
 
 
-def woe_rows(counts: list[tuple[str, str | None, int, int]]) -> list[tuple[str, str | None, float, float, float]]:
-    """(feature, category, good, bad, woe) from (feature, category, rows, positives)."""
-    by_feature: dict[str, list] = {}
-    for f, cat, n, pos in counts:
-        by_feature.setdefault(f, []).append((cat, n - pos + 0.5, pos + 0.5))
-    out = []
-    for f, cats in by_feature.items():
-        total_good = sum(g for _, g, _ in cats)
-        total_bad = sum(b for _, _, b in cats)
-        for cat, good, bad in cats:
-            woe = 0.0 if len(cats) == 1 else math.log((good / total_good) / (bad / total_bad))
-            out.append((f, cat, good, bad, woe))
-    return out
-
-
-def fit_woe(df: DataFrame, cols: list[str] = WOE_COLUMNS, label_col: str = "is_high_risk") -> list[tuple]:
-    """Fitted weight-of-evidence rows; fails if the category count is not small."""
-    counts = woe_counts(df, cols, label_col).cache()
-    try:
-        n = counts.count()
-        if n > MAX_LOOKUP_ROWS:
-            raise ValueError(f"{n} weight-of-evidence categories exceed {MAX_LOOKUP_ROWS}")
-        rows = [(r["feature"], r["category"], int(r["rows"]), int(r["positives"])) for r in counts.collect()]
-    finally:
-        counts.unpersist()
-    return woe_rows(rows)
-
-
-def lookup(values: dict[str | None, float], c: Column, default: float = 0.0) -> Column:
-    """Value of ``c`` in a fitted table as a map literal; null is its own key."""
-    texts = {k: v for k, v in values.items() if k is not None}
-    if texts:
-        m = F.create_map(*[x for k, v in sorted(texts.items()) for x in (F.lit(k), F.lit(float(v)))])
-        found = F.try_element_at(m, c)
-    else:
-        found = F.lit(None).cast("double")
-    on_null = F.lit(float(values[None])) if None in values else F.lit(default)
-    return F.when(c.isNull(), on_null).otherwise(F.coalesce(found, F.lit(default)))
-
-
-def woe_columns(woe: list[tuple], cols: list[str] = WOE_COLUMNS) -> dict[str, Column]:
-    """``<col>_WOE`` expressions from fitted rows; unseen categories give 0."""
-    tables: dict[str, dict] = {c: {} for c in cols}
-    for f, cat, _, _, w in woe:
-        if f in tables:
-            tables[f][cat] = w
-    return {f"{c}_WOE": lookup(tables[c], category_text(c)) for c in cols}
+def fit_woe(df: DataFrame, cols: list[str] = WOE_COLUMNS, label_col: str = "is_high_risk") -> DataFrame:
+    """(feature, category, good, bad, woe): ln of a category's share of good rows over its share of bad ones.
+
+    Half a row is added to both counts; a feature with one category has 0.
+    """
+    counts = woe_counts(df, cols, label_col).select(
+        "feature", "category", (F.col("rows") - F.col("positives") + 0.5).alias("good"), (F.col("positives") + 0.5).alias("bad")
+    ).checkpoint(eager=True)
+    totals = counts.groupBy("feature").agg(F.sum("good").alias("_good"), F.sum("bad").alias("_bad"), F.count("*").alias("_n"))
+    woe = F.ln((F.col("good") / F.col("_good")) / (F.col("bad") / F.col("_bad")))
+    return counts.join(totals, "feature").select("feature", "category", "good", "bad", F.when(F.col("_n") == 1, 0.0).otherwise(woe).alias("woe"))
+
+
+def attach_woe(df: DataFrame, woe: DataFrame, cols: list[str] = WOE_COLUMNS) -> DataFrame:
+    """Add ``<col>_WOE``; null is a category of its own, and unseen categories get 0."""
+    for c in cols:
+        fitted = woe.where(F.col("feature") == c).select(F.col("category").alias("_category"), F.col("woe").alias(f"{c}_WOE"))
+        df = df.join(fitted, category_text(c).eqNullSafe(F.col("_category")), "left").drop("_category")
+    return df.fillna(0.0, [f"{c}_WOE" for c in cols])
 
 
 def mode_of(df: DataFrame, c: str) -> str | None:
@@ -160,13 +114,9 @@ def mode_of(df: DataFrame, c: str) -> str | None:
 
 
 def categories_of(df: DataFrame, c: str, fill: str | None) -> list[str]:
-    """Distinct values after filling nulls with ``fill``, in binary order (size-checked)."""
+    """Distinct values after filling nulls with ``fill``, in binary order: the names of the one-hot columns."""
     v = F.coalesce(F.col(c), F.lit(fill)) if fill is not None else F.col(c)
-    distinct = df.select(v.alias("v")).where(F.col("v").isNotNull()).distinct()
-    rows = distinct.orderBy("v").limit(MAX_LOOKUP_ROWS + 1).collect()
-    if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"more than {MAX_LOOKUP_ROWS} categories in {c}")
-    return [r["v"] for r in rows]
+    return sorted(r["v"] for r in df.select(v.alias("v")).where(F.col("v").isNotNull()).distinct().collect())
 
 
 def one_hot(c: Column, categories: list[str], prefix: str) -> dict[str, Column]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.operators.clustering import kmeans_restarts, lloyd_fixed_centres
@@ -57,17 +57,17 @@ class Segmentation:
 def segment_fixed_centres(clean: DataFrame, iterations: int = 10, start: list[list[float]] | None = None) -> Segmentation:
     """RFM, standardization and fixed-centre Lloyd updates.
 
-    The standardized customer table is checkpointed once, since every update
-    reads it again.
+    The customer table is checkpointed once, since the scale and every update
+    read it again.
     """
-    z = standardize_rfm(rfm(clean)).checkpoint(eager=True)
+    z = standardize_rfm(rfm(clean).checkpoint(eager=True))
     result = lloyd_fixed_centres(z, Z_COLUMNS, START_CENTRES if start is None else start, iterations)
     return Segmentation(result.assigned, result.centres)
 
 
 def segment_restarts(clean: DataFrame, seeds: list[int] | None = None) -> tuple[DataFrame, float]:
     """RFM segments from the best of several random k-means starts."""
-    z = standardize_rfm(rfm(clean)).checkpoint(eager=True)
+    z = standardize_rfm(rfm(clean).checkpoint(eager=True))
     return kmeans_restarts(z, Z_COLUMNS, k=3, seeds=seeds)
 
 
@@ -83,19 +83,3 @@ def attach_label(clean: DataFrame, labels: DataFrame, customer_col: str = "Custo
     execution picks the join and splits a hot customer's partition.
     """
     return clean.join(labels.select(customer_col, "is_high_risk"), customer_col, "left")
-
-
-def class_distribution(df: DataFrame, label_col: str) -> DataFrame:
-    """Count, half-even percentage and rank of each non-null class.
-
-    The ranking window runs over one row per class.
-    """
-    counts = df.where(F.col(label_col).isNotNull()).groupBy(label_col).agg(F.count("*").alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
-    order = Window.orderBy(F.desc("count"), F.asc(label_col))
-    return counts.select(
-        F.col(label_col),
-        F.col("count").cast("bigint").alias("count"),
-        F.bround(F.col("count") * 100.0 / total, 2).alias("pct"),
-        F.row_number().over(order).cast("int").alias("rank"),
-    )

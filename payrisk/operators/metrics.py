@@ -2,15 +2,18 @@
 
 Every metric comes from one grouped pass: confusion counts are sums of 0/1
 flags, so they combine map-side and the shuffle carries one row per model and
-task. The exact ROC AUC groups rows by (model, probability) first; the window
-that accumulates negatives then runs over distinct probabilities, not rows.
+task. The exact ROC AUC groups rows by (model, probability) first, then counts
+the negatives below each probability over ranges of the order, so no task holds
+all probabilities of a model.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.operators.running import running_totals, stored
+
 
 def safe_div(num: Column, den: Column) -> Column:
     """``num / den`` as double, 0 when ``den`` is 0."""
@@ -52,16 +55,42 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "probability", gro
         F.sum((y == 1).cast("bigint")).alias("pos"),
         F.sum((y == 0).cast("bigint")).alias("neg"),
     )
-    below = Window.partitionBy(group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    with_below = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    totals = with_below.groupBy(group).agg(
-        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_area"),
-        F.sum("pos").alias("_p"),
-        F.sum("neg").alias("_n"),
+    # Negatives below a score, counted on from the groups before; a group's least such count is where it begins.
+    totals = running_totals(per_score, [group, score], "neg", "below").groupBy(group).agg(
+        F.sum(F.col("pos").cast("double") * (F.col("below") + F.col("neg") / 2.0)).alias("_area"),
+        F.min("below").cast("double").alias("_begin"),
+        F.sum("pos").cast("double").alias("_p"),
+        F.sum("neg").cast("double").alias("_n"),
     )
-    return totals.select(
-        F.col(group),
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_area") / (F.col("_p") * F.col("_n"))).alias("auc"),
+    area = F.col("_area") - F.col("_p") * F.col("_begin")
+    return totals.select(F.col(group), F.when((F.col("_p") > 0) & (F.col("_n") > 0), area / (F.col("_p") * F.col("_n"))).alias("auc"))
+
+
+def precision_recall_curve(df: DataFrame, label: str = "label", score: str = "probability", group: str = "model_name") -> DataFrame:
+    """Precision and recall when everything from each distinct score up counts as positive, with average precision.
+
+    Recall and average precision are null for a group without positives.
+    """
+    y = F.col(label).cast("int")
+    per_score = df.groupBy(group, score).agg(F.count("*").alias("_rows"), F.count_if(y == 1).alias("_pos"))
+    below = running_totals(running_totals(per_score, [group, score], "_rows", "_rows_below"), [group, score], "_pos", "_pos_below")
+    totals = below.groupBy(group).agg(
+        (F.min("_rows_below") + F.sum("_rows")).alias("_rows_end"), (F.min("_pos_below") + F.sum("_pos")).alias("_pos_end"), F.sum("_pos").alias("_positives")
+    )
+    curve = stored(
+        below.join(totals, group).select(
+            group,
+            F.col(score).alias("threshold"),
+            (F.col("_rows_end") - F.col("_rows_below")).alias("predicted_positive"),
+            (F.col("_pos_end") - F.col("_pos_below")).alias("true_positive"),
+            "_pos",
+            F.when(F.col("_positives") > 0, F.col("_positives").cast("double")).alias("_positives"),
+        ).withColumn("precision", F.col("true_positive") / F.col("predicted_positive")),
+        "precision_recall",
+    )
+    average = curve.groupBy(group).agg(F.sum(F.col("_pos") / F.col("_positives") * F.col("precision")).alias("average_precision"))
+    return curve.join(average, group).select(
+        group, "threshold", "predicted_positive", "true_positive", "precision", (F.col("true_positive") / F.col("_positives")).alias("recall"), "average_precision"
     )
 
 

@@ -153,7 +153,7 @@ def top_values(df: DataFrame, cols: list[str], k: int = 10) -> DataFrame:
     )
 
 
-def approx_distinct(df: DataFrame, cols: list[str], rsd: float = 0.02) -> DataFrame:
+def approx_distinct(df: DataFrame, cols: list[str], rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ distinct counts, within ``rsd`` relative standard deviation."""
     row = F.array(
         *[

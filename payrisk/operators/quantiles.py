@@ -6,10 +6,9 @@
 histogram: each pass scans the columns once, counts the rows of ``buckets``
 equal-width buckets inside the current interval of every open target, and
 keeps the one bucket that holds the target rank. Only ``buckets`` rows per
-target reach the driver, whatever the data size. An interval holding at most
-``finish_rows`` rows is finished in one more pass that groups its rows by
-value, so the answer is exact even for values too close together to separate
-by splitting.
+target reach the driver, whatever the data size. Each pass parts at least the
+smallest from the largest value of an interval, so the answer is exact however
+close together values lie.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
-FINISH_ROWS = 200_000
 
 
 @dataclass
@@ -30,7 +28,6 @@ class _Interval:
     lo: float
     hi: float
     below: int
-    rows: int
 
 
 def numeric_value(df: DataFrame, c: str) -> Column:
@@ -54,7 +51,6 @@ def order_statistics(
     ranks: dict[str, list[int]],
     stats: dict[str, tuple[int, float | None, float | None]] | None = None,
     buckets: int = BUCKETS,
-    finish_rows: int = FINISH_ROWS,
 ) -> dict[tuple[str, int], float]:
     """Value of rank ``k`` (0-based, ascending) among the non-null values of each column."""
     cols = list(ranks)
@@ -69,7 +65,7 @@ def order_statistics(
             if lo == hi:
                 answer[(c, k)] = float(lo)
             else:
-                open_targets[(c, k)] = _Interval(c, float(lo), float(hi), 0, n)
+                open_targets[(c, k)] = _Interval(c, float(lo), float(hi), 0)
     # Relevant values of a wide table: project the columns once per pass.
     while open_targets:
         intervals: list[_Interval] = []
@@ -83,11 +79,9 @@ def order_statistics(
         for i, iv in enumerate(intervals):
             v = numeric_value(df, iv.column)
             inside = (v >= F.lit(iv.lo)) & (v <= F.lit(iv.hi))
-            if iv.rows <= finish_rows:
-                key = v
-            else:
-                width = (iv.hi - iv.lo) / buckets
-                key = F.least(F.floor((v - F.lit(iv.lo)) / F.lit(width)), F.lit(buckets - 1)).cast("double")
+            width = iv.hi / buckets - iv.lo / buckets
+            split = F.least(F.floor((v - F.lit(iv.lo)) / F.lit(width)), F.lit(buckets - 1)) if width else F.when(v > F.lit(iv.lo), 1).otherwise(0)
+            key = split.cast("double")
             entries.append(F.when(inside, F.struct(F.lit(i).alias("i"), key.alias("key"), v.alias("v"))))
         cells = F.filter(F.array(*entries), lambda s: s.isNotNull())
         hist = (
@@ -110,7 +104,7 @@ def order_statistics(
                     if r["lo"] == r["hi"]:
                         answer[(c, k)] = float(r["lo"])
                     else:
-                        still_open[(c, k)] = _Interval(c, float(r["lo"]), float(r["hi"]), seen, int(r["n"]))
+                        still_open[(c, k)] = _Interval(c, float(r["lo"]), float(r["hi"]), seen)
                     break
                 seen += r["n"]
             else:

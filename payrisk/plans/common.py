@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payrisk.operators.running import stored
 from payrisk.session import table_path
 from payrisk.sources.transactions import clean_transactions, read_raw
 
@@ -22,6 +23,11 @@ def clean(spark: SparkSession, data_dir: str, columns: list[str] | None = None)
     return clean_transactions(raw_transactions(spark, data_dir), columns)
 
 
+def clean_once(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Clean transactions, stored: for jobs that read them several times."""
+    return stored(clean(spark, data_dir, columns), "clean")
+
+
 def before_cutoff(df: DataFrame, cutoff: str = FIT_CUTOFF, time_col: str = "TransactionStartTime") -> DataFrame:
     """Rows whose event time is before ``cutoff`` (UTC wall clock)."""
     from pyspark.sql import functions as F

@@ -8,15 +8,16 @@ applied to later rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrisk.operators import features as fx, labeling
 from payrisk.operators.feature_state import FEATURE_INPUTS, LABEL, FeatureState, fit_feature_state
 from payrisk.operators.quantiles import exact_quantiles
 from payrisk.operators.scaling import fit_standard_scale, standard_scale
-from payrisk.plans.common import RFM_INPUTS, before_cutoff, clean
-from payrisk.session import case_sensitive_names, run_dir
+from payrisk.operators.splitting import stratified_split
+from payrisk.plans.common import RFM_INPUTS, before_cutoff, clean, clean_once
+from payrisk.session import feature_session, run_dir
 
 PROJECTION_COLUMNS = [
     "TransactionId", "BatchId", "AccountId", "SubscriptionId", "CustomerId", "CurrencyCode", "CountryCode",
@@ -46,28 +47,27 @@ def customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean transaction with its customer's statistics fitted before the cutoff."""
-    c = clean(spark, data_dir, RFM_INPUTS)
+    c = clean_once(spark, data_dir, RFM_INPUTS)
     stats = fx.customer_stats(before_cutoff(c)).checkpoint(eager=True)
-    out = fx.attach_customer_stats(c.select("TransactionId", "CustomerId"), stats, stats.count())
+    out = fx.attach_customer_stats(c.select("TransactionId", "CustomerId"), stats)
     return out.select("TransactionId", "CustomerId", *fx.STAT_COLUMNS)
 
 
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of evidence of every category of the five encoded columns."""
-    rows = fx.fit_woe(labelled(clean(spark, data_dir, WOE_INPUTS)))
-    return spark.createDataFrame(rows, "feature string, category string, good double, bad double, woe double")
+    return fx.fit_woe(labelled(clean_once(spark, data_dir, WOE_INPUTS)))
 
 
 def woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted weight of evidence (before the cutoff) of each clean transaction."""
-    rows = labelled(clean(spark, data_dir, WOE_INPUTS)).checkpoint(eager=True)
-    woe = fx.fit_woe(before_cutoff(rows))
-    return rows.select("TransactionId", *[v.alias(k) for k, v in fx.woe_columns(woe).items()])
+    rows = labelled(clean_once(spark, data_dir, WOE_INPUTS))
+    encoded = fx.attach_woe(rows, fx.fit_woe(before_cutoff(rows)))
+    return encoded.select("TransactionId", *[f"{c}_WOE" for c in fx.WOE_COLUMNS])
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and Value with nulls filled by medians fitted before the cutoff."""
-    c = clean(spark, data_dir, ["Amount", "Value"])
+    c = clean_once(spark, data_dir, ["Amount", "Value"])
     fit = before_cutoff(c).select(F.col("Amount").cast("double"), F.col("Value").cast("double"))
     q = exact_quantiles(fit, ["Amount", "Value"], [0.5])
     return c.select(
@@ -78,7 +78,7 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """CurrencyCode and ProductCategory with nulls filled by modes fitted before the cutoff."""
-    c = clean(spark, data_dir, ["CurrencyCode", "ProductCategory"])
+    c = clean_once(spark, data_dir, ["CurrencyCode", "ProductCategory"])
     fit = before_cutoff(c)
     modes = {x: fx.mode_of(fit, x) for x in ("CurrencyCode", "ProductCategory")}
     return c.select("TransactionId", *[F.coalesce(F.col(x), F.lit(m)).alias(x) for x, m in modes.items()])
@@ -87,7 +87,7 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount, Value and PricingStrategy standardized over all clean rows, medians filled first."""
     cols = ["Amount", "Value", "PricingStrategy"]
-    c = clean(spark, data_dir, cols).select("TransactionId", *[F.col(x).cast("double").alias(x) for x in cols])
+    c = clean_once(spark, data_dir, cols).select("TransactionId", *[F.col(x).cast("double").alias(x) for x in cols])
     q = exact_quantiles(c, cols, [0.5])
     filled = c.select("TransactionId", *[F.coalesce(F.col(x), F.lit(q[x][0.5])).alias(x) for x in cols])
     scale = fit_standard_scale(filled, cols)
@@ -96,7 +96,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per clean transaction and fitted currency, flag 1 on a match."""
-    c = clean(spark, data_dir, ["CurrencyCode"])
+    c = clean_once(spark, data_dir, ["CurrencyCode"])
     fit = before_cutoff(c)
     mode = fx.mode_of(fit, "CurrencyCode")
     cats = fx.categories_of(fit, "CurrencyCode", mode)
@@ -110,13 +110,13 @@ def one_hot_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_label_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw inputs without FraudResult and ReceivedAt, beside the proxy label."""
-    rows = labelled(clean(spark, data_dir, PROJECTION_COLUMNS))
+    rows = labelled(clean_once(spark, data_dir, PROJECTION_COLUMNS))
     return rows.where(F.col(LABEL).isNotNull()).select(*PROJECTION_COLUMNS, F.col(LABEL).cast("int").alias(LABEL))
 
 
 def fit_full(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureState]:
-    """Labelled clean rows and the feature state fitted on all of them."""
-    rows = labelled(clean(spark, data_dir, FEATURE_INPUTS)).checkpoint(eager=True)
+    """Labelled clean rows and the feature state fitted on all of them; ``spark`` is a ``feature_session``."""
+    rows = labelled(clean_once(spark, data_dir, FEATURE_INPUTS))
     return rows, fit_feature_state(rows)
 
 
@@ -137,7 +137,6 @@ def feature_schema(names: list[str]) -> str:
 
 def read_table(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Read a written feature table back with declared types, never inferred."""
-    case_sensitive_names(spark)
     return spark.read.schema(feature_schema(names)).option("header", True).option("enforceSchema", False).csv(path)
 
 
@@ -148,6 +147,7 @@ def feature_matrix_fixed_centres(spark: SparkSession, data_dir: str, out_dir: st
     and returns the table as read back.
     """
     out_dir = out_dir or run_dir(spark, "feature_matrix")
+    spark = feature_session(spark)
     rows, state = fit_full(spark, data_dir)
     state.save(f"{out_dir}/state")
     write_table(matrix(rows, state), f"{out_dir}/features")
@@ -160,18 +160,18 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the model input table twice to one folder; the second replaces the first."""
+    """Write the model input table to a folder, replacing earlier output there, and read it back."""
     out_dir = out_dir or run_dir(spark, "write_feature_table")
+    spark = feature_session(spark)
     rows, state = fit_full(spark, data_dir)
-    table = matrix(rows, state)
-    write_table(table, f"{out_dir}/features")
-    write_table(table, f"{out_dir}/features")
+    write_table(matrix(rows, state), f"{out_dir}/features")
     return read_table(spark, f"{out_dir}/features", state.output_names)
 
 
 def scan_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written model input table read back with declared types."""
     out_dir = run_dir(spark, "scan_feature_table")
+    spark = feature_session(spark)
     rows, state = fit_full(spark, data_dir)
     write_table(matrix(rows, state), f"{out_dir}/features")
     return read_table(spark, f"{out_dir}/features", state.output_names)
@@ -179,30 +179,29 @@ def scan_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and order of the columns the fitted state emits."""
-    _, state = fit_full(spark, data_dir)
+    _, state = fit_full(feature_session(spark), data_dir)
     return spark.createDataFrame(list(enumerate(state.output_names, 1)), "position int, feature_name string")
 
 
 def feature_state_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save, reload in a new session and transform the labelled rows again."""
     out_dir = run_dir(spark, "feature_state")
-    rows, state = fit_full(spark, data_dir)
+    rows, state = fit_full(feature_session(spark), data_dir)
     state.save(f"{out_dir}/state")
     rows.write.parquet(f"{out_dir}/rows")
-    fresh = spark.newSession()
+    fresh = feature_session(spark)
     loaded = FeatureState.load(fresh, f"{out_dir}/state")
     return matrix(fresh.read.parquet(f"{out_dir}/rows"), loaded)
 
 
 def train_only_feature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State fitted on the training customers only, applied to both splits.
+    """State fitted on the training transactions only, applied to both splits.
 
     Returns every labelled row's inputs with its split.
     """
-    from payrisk.operators.splitting import group_split
-
-    rows = labelled(clean(spark, data_dir, FEATURE_INPUTS)).where(F.col(LABEL).isNotNull()).checkpoint(eager=True)
-    split = group_split(rows, "CustomerId", LABEL, test_share=0.2, seed=42).checkpoint(eager=True)
+    spark = feature_session(spark)
+    rows = labelled(clean_once(spark, data_dir, FEATURE_INPUTS)).where(F.col(LABEL).isNotNull())
+    split = stratified_split(rows, "TransactionId", LABEL, test_share=0.2, seed=42)
     state = fit_feature_state(split.where(F.col("split") == "train"))
     return state.transform(split, keep=["TransactionId", "split"])
 
@@ -220,10 +219,7 @@ def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     IV = sum over categories of (good share - bad share) * woe, the usual
     ranking of a categorical column's predictive strength.
     """
-    rows = fx.fit_woe(labelled(clean(spark, data_dir, WOE_INPUTS)))
-    woe = spark.createDataFrame(rows, "feature string, category string, good double, bad double, woe double")
-    from pyspark.sql import Window
-
+    woe = fx.fit_woe(labelled(clean_once(spark, data_dir, WOE_INPUTS)))
     per_feature = Window.partitionBy("feature")
     share = (F.col("good") / F.sum("good").over(per_feature)) - (F.col("bad") / F.sum("bad").over(per_feature))
     return (

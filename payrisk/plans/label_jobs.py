@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from payrisk.operators import labeling, rfm as rfm_ops
 from payrisk.operators.clustering import segment_costs
-from payrisk.plans.common import RFM_INPUTS, clean, raw_transactions
+from payrisk.operators.profiling import class_distribution
+from payrisk.plans.common import RFM_INPUTS, clean, clean_once, raw_transactions
 from payrisk.session import run_dir, table_path
 from payrisk.sources import transactions as tx
 
@@ -37,7 +38,7 @@ def rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized RFM per customer."""
-    z = labeling.standardize_rfm(rfm_ops.rfm(clean(spark, data_dir, RFM_INPUTS)))
+    z = labeling.standardize_rfm(rfm_ops.rfm(clean(spark, data_dir, RFM_INPUTS)).checkpoint(eager=True))
     return z.select("CustomerId", *labeling.Z_COLUMNS)
 
 
@@ -89,14 +90,14 @@ def proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean transaction with its customer's fixed-centre label."""
-    c = clean(spark, data_dir, RFM_INPUTS)
+    c = clean_once(spark, data_dir, RFM_INPUTS)
     labels = labeling.proxy_labels_fixed_centres(c)
     return labeling.attach_label(c, labels).select("TransactionId", "CustomerId", "is_high_risk")
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of labelled transactions per class."""
-    return labeling.class_distribution(attach_label(spark, data_dir), "is_high_risk").select(
+    return class_distribution(attach_label(spark, data_dir), "is_high_risk").select(
         F.col("is_high_risk").cast("int").alias("is_high_risk"), "count", "pct", "rank"
     )
 
@@ -107,7 +108,7 @@ def fraud_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows how the engagement-based proxy label lines up with observed fraud;
     transactions without a customer form their own row with a null segment.
     """
-    c = clean(spark, data_dir, RFM_INPUTS + ["FraudResult"])
+    c = clean_once(spark, data_dir, RFM_INPUTS + ["FraudResult"])
     segments = labeling.proxy_labels_fixed_centres(c).select("CustomerId", "Cluster", "is_high_risk")
     rows = c.select("CustomerId", "FraudResult").join(segments, "CustomerId", "left")
     return rows.groupBy("Cluster", "is_high_risk").agg(

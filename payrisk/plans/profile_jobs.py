@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from payrisk.operators import profiling as prof
 from payrisk.operators.quantiles import exact_quantiles, numeric_value
 from payrisk.plans.common import raw_transactions
-from payrisk.session import run_dir
+from payrisk.session import run_dir, table_path
 from payrisk.sources.transactions import COLUMNS, NUMERIC_COLUMNS, STRING_COLUMNS
 
 DESCRIBE_SCHEMA = (
@@ -105,8 +105,8 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def columns_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric, categorical or other for every column."""
-    return prof.schema_rows(raw(spark, data_dir)).select("column_name", "kind", "position")
+    """Numeric, categorical or other for every column, as the stored table types it."""
+    return prof.schema_rows(spark.read.parquet(table_path(data_dir, "transactions"))).select("column_name", "kind", "position")
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,10 +37,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def case_sensitive_names(spark: SparkSession) -> None:
-    """Resolve column names case-sensitively in this session.
+def feature_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` that tells column names apart by case.
 
     One-hot columns are named after category text exactly as written, and two
-    categories may differ only in case (``UGX`` and ``ugx``).
+    categories may differ only in case (``UGX`` and ``ugx``). The caller's own
+    session stays as it is.
     """
-    spark.conf.set("spark.sql.caseSensitive", "true")
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session

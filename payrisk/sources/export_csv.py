@@ -24,6 +24,8 @@ CSV_COLUMNS = [f.name for f in CSV_FIELDS]
 HEADER = ",".join(CSV_COLUMNS)
 MISSING = ["NA", "N/A", "null", "NaN", ""]
 SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+WHOLE = r"^\s*[+-]?\d+\s*$"
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 WRONG_FIELD_COUNT = "wrong_field_count"
 
 
@@ -43,9 +45,9 @@ def typed(text: Column, dtype) -> tuple[Column, Column]:
     if isinstance(dtype, StringType):
         return text, F.lit(False)
     if isinstance(dtype, DoubleType):
-        v = text.try_cast("double")
+        v = F.when(text.rlike(DECIMAL), text.try_cast("double"))
     elif isinstance(dtype, LongType):
-        v = text.try_cast("bigint")
+        v = F.when(text.rlike(WHOLE), text.try_cast("bigint"))
     elif isinstance(dtype, TimestampNTZType):
         v = parse_event_time(text)
     else:

@@ -34,7 +34,9 @@ BATCH = "batch_id"
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -99,13 +101,13 @@ def customer_stats(source: DataFrame, out_dir: str, available_now: bool = True)
     return run(stats.writeStream.outputMode("complete"), f"{out_dir}/checkpoint", available_now, batch)
 
 
-def transaction_features(source: DataFrame, stats: DataFrame, stats_rows: int, out_dir: str, available_now: bool = True) -> StreamingQuery:
+def transaction_features(source: DataFrame, stats: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
     """Date parts and fitted customer statistics of each clean transaction, once per id."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         rows = unseen(tx.clean_rows(df).dropDuplicates(["TransactionId"]), "TransactionId", f"{out_dir}/features", batch_id)
-        enriched = fx.attach_customer_stats(rows.withColumns(fx.date_parts()), stats, stats_rows)
+        enriched = fx.attach_customer_stats(rows.withColumns(fx.date_parts()), stats)
         write_partition(enriched.select("TransactionId", *fx.DATE_PARTS, *fx.STAT_COLUMNS), f"{out_dir}/features", batch_id)
         write_partition(tx.quarantined_rows(df), f"{out_dir}/quarantine", batch_id)
         df.unpersist()
