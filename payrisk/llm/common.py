@@ -6,32 +6,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from payrisk.session import run_dir
+from payrisk.operators.running import partitions, running_totals, stored
+
+__all__ = ["WORD", "partitions", "running_totals", "stored", "whole_groups"]
 
 WORD = r"[^\x20\x09-\x0D]+"
 """A word: a run of characters other than space, tab, line feed, vertical tab, form feed, carriage return."""
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to the cluster's shared folder and read it back.
-
-    Cuts the lineage with files that outlive any executor, so later steps
-    neither repeat the work nor see other row numbers than earlier ones.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def partitions(df: DataFrame) -> int:
-    """Shuffle partitions that the session is set to."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Cut sorted Arrow batches where the integer ``keys`` change.
 
@@ -57,25 +40,3 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator
             held = table
     if held is not None:
         yield held, np.array([0, held.num_rows])
-
-
-def running_totals(df: DataFrame, order: list[str], value: str, total: str) -> DataFrame:
-    """Add ``total``: the sum of ``value`` over all rows before this one in ``order``.
-
-    Rows are dealt to ranges of the order, summed per range, and summed row by
-    row only within their range, so no task sorts or holds all rows. ``order``
-    should end with a column that tells rows apart. The ranges are stored
-    before they are numbered, as a repeated range shuffle may cut elsewhere.
-    """
-    ranged = df.repartitionByRange(partitions(df), *order).withColumn("_range", F.spark_partition_id())
-    ranged = stored(ranged, "running_totals")
-    sums = ranged.groupBy("_range").agg(F.sum(value).alias("_sum"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select("_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ranged.withColumn(total, F.coalesce(F.sum(value).over(within), F.lit(0)))
-        .join(F.broadcast(sums), "_range")
-        .withColumn(total, F.col(total) + F.col("_before"))
-        .drop("_range", "_before")
-    )

@@ -29,8 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each step links every neighbour above a node, then every one below it, to
     the smallest node in reach, until each component is a star around its
-    smallest node. Each step is a map-side minimum and a join, so that a node
-    with very many links is no burden for a single task.
+    smallest node. Each step is a map-side minimum, stored, and a join in which
+    Spark can split a node that has very many links.
     """
     stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     stars, before = stored(stars, "components"), None
@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = state
         both = stars.union(stars.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        lowest = stored(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "lowest")
         upper = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = upper.groupBy("a").agg(F.min("b").alias("low"))
         lower = upper.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.llm.common import stored
+
 
 def line_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(window, id, digest, first, last): each three consecutive lines, blank ones passed over.
@@ -38,7 +40,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     windows = line_windows(docs.where(F.col(id_col).isNotNull() & F.contains(F.col(text_col), F.lit("\n"))), id_col, text_col)
     place = F.struct("id", "digest", "first")
     repeated = windows.groupBy("window").agg(F.count("*").alias("n"), F.min(place).alias("earliest")).where("n > 1")
-    later = windows.join(repeated.select("window", "earliest"), "window").where(place > F.col("earliest"))
+    # Stored before the join: Spark then sees both sides' shuffles and splits a passage that very many documents hold.
+    repeated = stored(repeated.select("window", "earliest"), "repeated_windows")
+    later = windows.join(repeated, "window").where(place > F.col("earliest"))
     covered = later.groupBy("id", "digest").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("covered"))
     others = [name for name in docs.columns if name != "lines_removed"]
     rows = docs.select(F.struct(*others).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))

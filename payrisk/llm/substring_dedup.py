@@ -102,14 +102,16 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     """(id, begin, end): stretches of windows of ``docs`` (id, text as binary) that a document with a smaller id holds too."""
     runs = stored(docs.mapInArrow(_runs(size), "id long, anchor long, run long, start int, windows int"), "window_runs")
     anchors = runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), (F.min("run") < F.max("run")).alias("several"))
-    shared = stored(runs.join(anchors.where("low < high").select("anchor", "several"), "anchor"), "shared_runs")
-    firsts = shared.groupBy("anchor", "run").agg(F.min("id").alias("first"))
+    # Sums are stored before they are joined: Spark then sees both sides' shuffles and splits a passage that very many documents hold.
+    anchors = stored(anchors.where("low < high").select("anchor", "several"), "anchors")
+    shared = stored(runs.join(anchors, "anchor"), "shared_runs")
+    firsts = stored(shared.groupBy("anchor", "run").agg(F.min("id").alias("first")), "first_runs")
     runs = stored(shared.join(firsts, ["anchor", "run"]).select("*", (F.col("id") > F.col("first")).alias("later")).where("later or several"), "runs_by_first")
     single = F.struct("anchor", "start", "windows")
     opened = runs.where("not later").groupBy("id").agg(F.collect_list(single).alias("runs"))
     windows = stored(docs.join(opened, "id").mapInArrow(_windows(size), "id long, anchor long, hash long, start int"), "windows")
     firsts = windows.groupBy("anchor", "hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    later = windows.join(firsts.select("anchor", "hash", "low"), ["anchor", "hash"]).where("id > low")
+    later = windows.join(stored(firsts.drop("high"), "first_windows"), ["anchor", "hash"]).where("id > low")
     whole = runs.where("later").select("id", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + size - 1).alias("end"))
     return whole.union(later.select("id", "start", F.col("start") + size))
 
