@@ -57,6 +57,13 @@ class FeatureState:
         x = df.withColumns(fx.date_parts())
         return fx.attach_woe(fx.attach_customer_stats(x, self.customer_stats), self.woe)
 
+    def filled_inputs(self, df: DataFrame) -> DataFrame:
+        """The 17 unscaled inputs under their emitted names, medians and mode filled in, beside the original columns."""
+        x = self.raw_inputs(df)
+        nums = {NUM_PREFIX + c: F.coalesce(F.col(c).cast("double"), F.lit(self.medians[c])) for c in RAW_INPUTS}
+        currency = F.coalesce(F.col("CurrencyCode"), F.lit(self.currency_mode))
+        return x.withColumns(nums | fx.one_hot(currency, ["UGX"], CURRENCY_PREFIX))
+
     def transform(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """``keep`` columns, the model inputs, and the label when ``df`` has it.
 
@@ -86,11 +93,11 @@ class FeatureState:
         )
 
     def save(self, path: str) -> None:
-        """Write the state to ``path``, replacing an earlier state there."""
+        """Write the state to ``path``, a folder that does not hold one yet."""
         spark = self.customer_stats.sparkSession
-        spark.createDataFrame([(self.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/params")
-        self.customer_stats.write.mode("overwrite").parquet(f"{path}/customer_stats")
-        self.woe.write.mode("overwrite").parquet(f"{path}/woe")
+        spark.createDataFrame([(self.to_json(),)], "value string").coalesce(1).write.text(f"{path}/params")
+        self.customer_stats.write.parquet(f"{path}/customer_stats")
+        self.woe.write.parquet(f"{path}/woe")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureState":

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrisk.operators import features as fx, labeling
-from payrisk.operators.feature_state import FEATURE_INPUTS, LABEL, FeatureState, fit_feature_state
+from payrisk.operators.feature_state import CURRENCY_PREFIX, FEATURE_INPUTS, LABEL, NUM_PREFIX, RAW_INPUTS, FeatureState, fit_feature_state
+from payrisk.operators.drift import decile_edges, stability_index
 from payrisk.operators.quantiles import exact_quantiles
+from payrisk.operators.running import stored
 from payrisk.operators.scaling import fit_standard_scale, standard_scale
 from payrisk.operators.splitting import stratified_split
-from payrisk.plans.common import RFM_INPUTS, before_cutoff, clean, clean_once
+from payrisk.plans.common import FIT_CUTOFF, RFM_INPUTS, before_cutoff, clean, clean_once
 from payrisk.session import feature_session, run_dir
 
 PROJECTION_COLUMNS = [
@@ -126,8 +128,8 @@ def matrix(rows: DataFrame, state: FeatureState) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write a feature table as CSV with a header, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a feature table as CSV with a header to a new folder."""
+    df.write.option("header", True).csv(path)
 
 
 def feature_schema(names: list[str]) -> str:
@@ -160,7 +162,7 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the model input table to a folder, replacing earlier output there, and read it back."""
+    """Write the model input table to a folder of this run and read it back."""
     out_dir = out_dir or run_dir(spark, "write_feature_table")
     spark = feature_session(spark)
     rows, state = fit_full(spark, data_dir)
@@ -227,3 +229,17 @@ def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("feature")
         .agg(F.sum("_iv").alias("information_value"), F.count("*").alias("categories"))
     )
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input has moved since the period that the feature state is fitted on.
+
+    Inputs are taken before standardizing and rounded to six decimals, so that
+    sums added up in another order fall into the same bin.
+    """
+    rows = labelled(clean_once(spark, data_dir, FEATURE_INPUTS))
+    numbers, flag = [NUM_PREFIX + c for c in RAW_INPUTS], CURRENCY_PREFIX + "UGX"
+    later = F.col("TransactionStartTime") >= F.lit(FIT_CUTOFF).cast("timestamp_ntz")
+    inputs = fit_feature_state(before_cutoff(rows)).filled_inputs(rows)
+    inputs = stored(inputs.select(later.alias("later"), *[F.round(c, 6).alias(c) for c in numbers], flag), "drift_inputs")
+    return stability_index(inputs, "later", decile_edges(inputs.where("not later"), numbers) | {flag: [1.0]})

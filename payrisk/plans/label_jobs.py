@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrisk.operators import labeling, rfm as rfm_ops
 from payrisk.operators.clustering import segment_costs
 from payrisk.operators.profiling import class_distribution
-from payrisk.plans.common import RFM_INPUTS, clean, clean_once, raw_transactions
+from payrisk.operators.running import stored
+from payrisk.plans.common import RFM_INPUTS, before_cutoff, clean, clean_once, raw_transactions
 from payrisk.session import run_dir, table_path
 from payrisk.sources import transactions as tx
 
@@ -116,3 +117,33 @@ def fraud_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("FraudResult").alias("fraud_cases"),
         F.avg(F.col("FraudResult").cast("double")).alias("fraud_rate"),
     )
+
+
+LABEL_SNAPSHOTS = ("2023-02-01", "2023-03-01", "2023-04-01", "2023-05-01")
+
+
+def label_changes(clean_df: DataFrame, snapshots: tuple[str, ...] = LABEL_SNAPSHOTS) -> DataFrame:
+    """Customers labelled, newly seen and switching between the labels at each of the ascending ``snapshots``.
+
+    Each snapshot's labels are worked out anew from the transactions before it.
+    """
+    labels = None
+    for day in snapshots:
+        found = labeling.proxy_labels_fixed_centres(before_cutoff(clean_df, day))
+        found = found.select(F.lit(day).cast("date").alias("snapshot"), "CustomerId", "is_high_risk")
+        labels = found if labels is None else labels.unionAll(found)
+    before = F.lag("is_high_risk").over(Window.partitionBy("CustomerId").orderBy("snapshot"))
+    counts = stored(labels, "labels").withColumn("before", before).groupBy("snapshot").agg(
+        F.count("*").alias("customers"),
+        F.count_if(F.col("before").isNull()).alias("new_customers"),
+        F.count_if(F.col("is_high_risk") == 1).alias("high_risk"),
+        F.count_if((F.col("before") == 0) & (F.col("is_high_risk") == 1)).alias("became_high_risk"),
+        F.count_if((F.col("before") == 1) & (F.col("is_high_risk") == 0)).alias("became_low_risk"),
+    )
+    days = clean_df.sparkSession.createDataFrame([(day,) for day in snapshots], "snapshot string")
+    return days.select(F.col("snapshot").cast("date")).join(counts, "snapshot", "left").fillna(0)
+
+
+def label_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the proxy risk label changes from month to month."""
+    return label_changes(clean_once(spark, data_dir, RFM_INPUTS))

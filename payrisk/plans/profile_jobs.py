@@ -303,8 +303,6 @@ def profile_transactions(spark: SparkSession, data_dir: str, out_dir: str | None
     df = raw(spark, data_dir)
     rows = profile_rows(df)
     out_dir = out_dir or run_dir(spark, "profile_transactions")
-    spark.createDataFrame(rows, "column_name string, statistic string, value double").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(out_dir)
+    spark.createDataFrame(rows, "column_name string, statistic string, value double").coalesce(1).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 

@@ -118,12 +118,12 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, source: str, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write the clean table and the quarantine table, replacing earlier output.
+    """Write the clean table and the quarantine table to new folders.
 
-    Running it again on the same input writes the same tables. Returns the clean
+    The same input gives the same tables. Returns the clean
     table as read back from ``clean_path``.
     """
     raw = read_raw(spark, source)
-    clean_transactions(raw).write.mode("overwrite").parquet(clean_path)
-    quarantined_rows(raw).write.mode("overwrite").parquet(quarantine_path)
+    clean_transactions(raw).write.parquet(clean_path)
+    quarantined_rows(raw).write.parquet(quarantine_path)
     return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)

@@ -115,6 +115,19 @@ def transaction_features(source: DataFrame, stats: DataFrame, out_dir: str, avai
     return run(source.writeStream, f"{out_dir}/checkpoint", available_now, batch)
 
 
+def score_transactions(source: DataFrame, score: Callable[[DataFrame], DataFrame], out_dir: str, available_now: bool = True) -> StreamingQuery:
+    """What ``score`` returns for the clean transactions of the stream, once per TransactionId."""
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        rows = unseen(tx.clean_rows(df).dropDuplicates(["TransactionId"]), "TransactionId", f"{out_dir}/scores", batch_id)
+        write_partition(score(rows), f"{out_dir}/scores", batch_id)
+        write_partition(tx.quarantined_rows(df), f"{out_dir}/quarantine", batch_id)
+        df.unpersist()
+
+    return run(source.writeStream, f"{out_dir}/checkpoint", available_now, batch)
+
+
 def request_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     return (
         spark.readStream.schema("request_id bigint, received_at timestamp, body string")

@@ -9,20 +9,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from payrisk.operators import features as fx, metrics, splitting
+from payrisk.operators import drift, features as fx, metrics, models, splitting
 from payrisk.operators.clustering import kmeans_restarts
 from payrisk.operators.quantiles import order_statistics
+from payrisk.operators.scorecards import Scorecard
 from payrisk.plans import evaluation_jobs, feature_jobs, label_jobs, profile_jobs, scoring_jobs
 from payrisk.sources.export_csv import accepted, parse_lines, rejected
 from tests import helpers
 
 
-@pytest.fixture(scope="module")
-def customers(odd_dir):
+def labelled_customers(clean: pd.DataFrame) -> pd.DataFrame:
     """RFM, standardized values and fixed-centre cluster of every customer, in NumPy."""
-    clean = helpers.clean_frame(odd_dir)
+    snapshot = clean["TransactionStartTime"].max() + pd.Timedelta(days=1)
     clean = clean[clean["CustomerId"].notna()]
-    snapshot = helpers.clean_frame(odd_dir)["TransactionStartTime"].max() + pd.Timedelta(days=1)
     groups = clean.groupby("CustomerId")
     table = pd.DataFrame({"Recency": (snapshot - groups["TransactionStartTime"].max()).dt.days, "Frequency": groups.size(), "Monetary": groups["Amount"].sum()})
     z = ((table - table.mean()) / table.std(ddof=0)).to_numpy()
@@ -37,6 +36,11 @@ def customers(odd_dir):
     return table.sort_index()
 
 
+@pytest.fixture(scope="module")
+def customers(odd_dir):
+    return labelled_customers(helpers.clean_frame(odd_dir))
+
+
 def by_customer(df) -> pd.DataFrame:
     return df.toPandas().set_index("CustomerId").sort_index()
 
@@ -171,3 +175,55 @@ def test_feature_jobs_leave_the_session_alone(spark, odd_dir):
     split = feature_jobs.train_only_feature_fit(spark, odd_dir)
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
     assert split.where("split = 'test'").select("num__TransactionCount").distinct().count() > 1
+
+
+def test_label_changes_between_snapshots(spark, odd_dir):
+    clean, before, expected = helpers.clean_frame(odd_dir), {}, []
+    for day in label_jobs.LABEL_SNAPSHOTS:
+        now = labelled_customers(clean[clean["TransactionStartTime"] < day])["is_high_risk"].to_dict()
+        switched = [(before[c], label) for c, label in now.items() if c in before]
+        expected.append((day, len(now), len(now.keys() - before.keys()), sum(now.values()), switched.count((0, 1)), switched.count((1, 0))))
+        before = now
+    rows = label_jobs.label_stability(spark, odd_dir).orderBy("snapshot").collect()
+    assert [(str(row.snapshot), *row[1:]) for row in rows] == expected
+
+
+def test_label_changes_before_the_first_transaction(spark, odd_dir):
+    rows = label_jobs.label_changes(label_jobs.clean(spark, odd_dir), ("1999-01-01",)).collect()
+    assert [tuple(row)[1:] for row in rows] == [(0, 0, 0, 0, 0)]
+
+
+def test_stability_index_matches_direct_count(spark):
+    draw = np.random.default_rng(5)
+    table = pd.DataFrame({"later": np.arange(900) % 3 == 0, "moved": draw.integers(0, 40, 900).astype(float), "constant": 4.0})
+    table.loc[table["later"], "moved"] += 7
+    rows = spark.createDataFrame(table)
+    edges = drift.decile_edges(rows.where("not later"), ["moved", "constant"])
+    fit = np.sort(table.loc[~table["later"], "moved"])
+    assert edges == {"moved": sorted({fit[-(-k * len(fit) // 10) - 1] for k in range(1, 10)}), "constant": [4.0]}
+    bins = np.searchsorted(edges["moved"], table["moved"], side="right")
+    a, b = (np.bincount(bins[table["later"] == side], minlength=bins.max() + 1) + 0.5 for side in (False, True))
+    a, b = a / a.sum(), b / b.sum()
+    found = {row.feature: (row.bins, row.psi) for row in drift.stability_index(rows, "later", edges).collect()}
+    assert found == {"moved": (len(a), pytest.approx(((b - a) * np.log(b / a)).sum())), "constant": (1, 0)}
+
+
+def test_drift_covers_every_model_input(spark, odd_dir):
+    rows = {row.feature: row for row in feature_jobs.feature_drift(spark, odd_dir).collect()}
+    assert set(rows) == set(models.MODEL_INPUTS)
+    assert all(row.psi >= 0 and 1 <= row.bins <= 10 for row in rows.values()) and rows["num__TransactionMonth"].psi > 1
+
+
+def test_reasons_for_high_risk_decisions(spark):
+    # Made-up scorecard and inputs.
+    card = Scorecard("made_up", 1, -1.0, ["b", "a", "c", "d"], [2.0, 2.0, -1.0, 3.0])
+    row = spark.createDataFrame([(1.0, 1.0, 5.0, 1.0)], "a double, b double, c double, d double").select(card.reasons().alias("found")).first()
+    assert [(x.feature, x.value, x.contribution) for x in row.found] == [("d", 1.0, 3.0), ("b", 1.0, 2.0), ("a", 1.0, 2.0)]
+
+
+def test_only_high_risk_requests_have_reasons(spark, odd_dir):
+    high = {row.request_id for row in scoring_jobs.score_requests(spark, odd_dir).where("prediction = 1").collect()}
+    reasons = scoring_jobs.decision_reasons(spark, odd_dir).toPandas()
+    assert reasons["request_id"].isin(high).all() and (reasons["contribution"] > 0).all()
+    assert not reasons.duplicated(["request_id", "feature"]).any()
+    assert (reasons.groupby("request_id")["reason_rank"].max() == reasons.groupby("request_id").size()).all()
