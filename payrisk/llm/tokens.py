@@ -7,12 +7,15 @@ tasks, so executors need no copy of it.
 from __future__ import annotations
 
 import json
+import re
 from functools import cached_property
 
 import tiktoken
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 """How this family of vocabularies cuts a text before merging bytes."""
+LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}+(?!\Z)")
+"""White space before a word that is long enough to exhaust the pattern matcher's stack."""
 
 
 def _byte_letters() -> dict[str, int]:
@@ -44,4 +47,6 @@ class BpeTokenizer:
         return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        return self.encoding.encode_ordinary(text)
+        """Ids of the whole text. Long white space is cut before its last character, where ``SPLIT`` cuts it too."""
+        cuts = [0, *(found.end() - 1 for found in LONG_SPACE.finditer(text)), len(text)]
+        return [token for begin, end in zip(cuts[:-1], cuts[1:], strict=True) for token in self.encoding.encode_ordinary(text[begin:end])]

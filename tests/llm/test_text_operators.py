@@ -38,6 +38,14 @@ def test_held_out_languages_are_recognised(spark, mid_dir):
     assert total > 150 and right / total > 0.97
 
 
+def test_very_long_white_space_is_tokenised_alike(vocabulary):
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = " a" + " " * 100_005 + "b" + "\n" * 100_000 + " x  z" + "\t" * 100_001
+    assert vocabulary.encode(text) == plain.encode(text, add_special_tokens=False).ids
+    # Uncut, this much white space before a word exhausts the pattern matcher's stack.
+    assert len(vocabulary.encode(" " * 1_500_000 + "x")) > 1
+
+
 def test_language_of_odd_texts(spark, odd_docs):
     found = identify_language(odd_docs.withColumn("score", F.lit("old")).withColumn("found", F.lit(1)), learn_profiles(odd_docs))
     rows = {row.doc_id: row for row in found.collect()}
