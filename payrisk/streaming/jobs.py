@@ -145,15 +145,15 @@ def score_requests(source: DataFrame, card: Scorecard, out_dir: str, available_n
         )
         first = unseen(first, "request_id", f"{out_dir}/seen", batch_id).persist()
         write_partition(first.select("request_id"), f"{out_dir}/seen", batch_id)
-        c = first.withColumn("_c", checked(F.col("body"), card.feature_names))
-        inputs = {n: F.col("_c.values")[i] for i, n in enumerate(card.feature_names)}
-        valid = c.where(F.col("_c.reason").isNull())
+        c = checked(first, card.feature_names)
+        inputs = {n: F.col("values")[i] for i, n in enumerate(card.feature_names)}
+        valid = c.where("reason is null")
         p = card.probability(inputs)
         responses = valid.select("request_id", "received_at", p.alias("risk_probability")).withColumn(
             "prediction", decision(F.col("risk_probability"))
         )
         write_partition(responses, f"{out_dir}/responses", batch_id)
-        rejects = c.where(F.col("_c.reason").isNotNull()).select("request_id", "received_at", F.col("_c.reason").alias("reason"), "body")
+        rejects = c.where("reason is not null").select("request_id", "received_at", "reason", "body")
         write_partition(rejects, f"{out_dir}/rejects", batch_id)
         first.unpersist()
 

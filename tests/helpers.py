@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import math
 import re
 from datetime import datetime, timedelta
@@ -136,3 +137,28 @@ def parse_export(lines: pd.DataFrame) -> tuple[dict, dict]:
         else:
             ok[key] = row
     return ok, bad
+
+
+def request_values(body: str | None, names: list[str]) -> str | list[float]:
+    """The field values of a request body, or the reason why it has none."""
+    try:
+        fields = json.loads(body or "")
+    except ValueError:
+        return "not_json_object"
+    if not isinstance(fields, dict):
+        return "not_json_object"
+    if set(names) - set(fields):
+        return "missing_field"
+    if None in [fields[name] for name in names]:
+        return "null_field"
+    values = []
+    for name in names:
+        value, whole = fields[name], name.startswith("cat__")
+        text = isinstance(value, str) and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", value)
+        if not text and (not isinstance(value, int | float) or whole and isinstance(value, bool)):
+            return "invalid_value"
+        number = float(value)
+        if not math.isfinite(number) or whole and number % 1:
+            return "invalid_value"
+        values.append(number)
+    return values

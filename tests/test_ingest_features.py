@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from payrisk.operators import splitting
@@ -140,48 +139,69 @@ def test_read_transaction_csv(spark, odd_dir):
             assert got[k][n] == v, (k, n)
 
 
-@pytest.mark.parametrize(
-    "body,reason",
-    [
-        # Made-up request bodies for the validation rules.
-        (None, "not_json_object"),
-        ('{"a": 1', "not_json_object"),
-        ("[1, 2]", "not_json_object"),
-        ('{"x": 1}', "missing_field"),
-        ('{"x": null, "c": 1}', "null_field"),
-        ('{"x": "1,5", "c": 1}', "invalid_value"),
-        ('{"x": NaN, "c": 1}', "invalid_value"),
-        ('{"x": 1e999, "c": 1}', "invalid_value"),
-        ('{"x": "true", "c": 1}', "invalid_value"),
-        ('{"x": true, "c": 1.5}', "invalid_value"),
-        ('{"x": true, "c": "2"}', None),
-        ('{"x": "-0.5", "c": 1.0, "extra": [1]}', None),
-    ],
-)
-def test_request_checks(body, reason):
-    from payrisk.sources.requests import check_body
-
-    if body is not None:
-        body = body.replace('"x"', '"num__x"').replace('"c"', '"cat__c"')
-    got, values = check_body(body, ["num__x", "cat__c"])
-    assert got == reason
-    if reason is None:
-        assert len(values) == 2
+REQUEST_BODIES = [
+    # Made-up request bodies for the validation rules.
+    (None, "not_json_object"),
+    ("", "not_json_object"),
+    ("null", "not_json_object"),
+    ('{"num__x": 1', "not_json_object"),
+    ("[1, 2]", "not_json_object"),
+    ('{"num__x": 1, "cat__c": 1} and more', "not_json_object"),
+    ('{"num__x": 1, "cat__c": 1}]', "not_json_object"),
+    ('{"num__x": 1, "cat__c": 1}, {"num__x": 1}', "not_json_object"),
+    ("{'num__x': 1, 'cat__c': 1}", "not_json_object"),
+    ('{"num__x": 1}', "missing_field"),
+    ('{"NUM__X": 1, "cat__c": 1}', "missing_field"),
+    ('{"num__x": null, "cat__c": 1}', "null_field"),
+    ('{"num__x": 1, "cat__c": 1, "num__x": null}', "null_field"),
+    ('{"num__x": "1,5", "cat__c": 1}', "invalid_value"),
+    ('{"num__x": NaN, "cat__c": 1}', "invalid_value"),
+    ('{"num__x": -Infinity, "cat__c": 1}', "invalid_value"),
+    ('{"num__x": "NaN", "cat__c": 1}', "invalid_value"),
+    ('{"num__x": 1e999, "cat__c": 1}', "invalid_value"),
+    ('{"num__x": "true", "cat__c": 1}', "invalid_value"),
+    ('{"num__x": [1], "cat__c": 1}', "invalid_value"),
+    ('{"num__x": "1d", "cat__c": 1}', "invalid_value"),
+    ('{"num__x": true, "cat__c": 1.5}', "invalid_value"),
+    ('{"num__x": 1, "cat__c": true}', "invalid_value"),
+    ('{"num__x": true, "cat__c": "2"}', [1.0, 2.0]),
+    ('{"num__x": null, "cat__c": 1, "num__x": 3}', [3.0, 1.0]),
+    ('{"num__x": "-0.5", "cat__c": 1.0, "extra": [1], "more": {"a": 1, "a": NaN}}', [-0.5, 1.0]),
+]
+
+
+def test_request_checks(spark):
+    from payrisk.sources.requests import checked
+
+    names = ["num__x", "cat__c"]
+    rows = spark.createDataFrame([(i, body) for i, (body, _) in enumerate(REQUEST_BODIES)], "i int, body string")
+    found = {row.i: row.reason or row["values"] for row in checked(rows, names).collect()}
+    for i, (body, expected) in enumerate(REQUEST_BODIES):
+        assert found[i] == expected == helpers.request_values(body, names), body
+
+
+def test_validate_requests_matches_python(spark, odd_dir):
+    import pyarrow.parquet as pq
+
+    requests = pq.read_table(f"{odd_dir}/scoring_requests.parquet").to_pandas()
+    names = list(pq.read_table(f"{odd_dir}/scoring_models.parquet").to_pandas().sort_values("position").feature_names.iloc[0])
+    first = requests.sort_values(["request_id", "received_at"]).drop_duplicates("request_id")
+    checks = {row.request_id: helpers.request_values(row.body, names) for row in first.itertuples()}
+    found = {row.request_id: row.reason for row in sj.validate_requests(spark, odd_dir).collect()}
+    assert found == {key: check if isinstance(check, str) else None for key, check in checks.items()}
 
 
 def test_score_requests_matches_python(spark, odd_dir):
     import pyarrow.parquet as pq
 
-    from payrisk.sources.requests import check_body
-
     req = pq.read_table(f"{odd_dir}/scoring_requests.parquet").to_pandas()
     models = pq.read_table(f"{odd_dir}/scoring_models.parquet").to_pandas().sort_values("position")
     card = models.iloc[0]
     first = req.sort_values(["request_id", "received_at"]).drop_duplicates("request_id")
     want = {}
     for r in first.itertuples(index=False):
-        reason, values = check_body(r.body, list(card.feature_names))
-        if reason is None:
+        values = helpers.request_values(r.body, list(card.feature_names))
+        if not isinstance(values, str):
             z = card.intercept + sum(w * v for w, v in zip(card.coefficients, values))
             want[r.request_id] = 1.0 / (1.0 + math.exp(-z))
     got = {r.request_id: r for r in sj.score_requests(spark, odd_dir).collect()}
