@@ -1,17 +1,17 @@
 """Structured Streaming jobs: transaction ingestion, running customer
 statistics, transaction enrichment, request scoring and CSV file parsing.
 
-Outputs that must hold each key once (a TransactionId, a request_id) are
-written by ``foreachBatch``: a micro-batch keeps its first arrival per key,
-drops keys already recorded by earlier batches (an anti-join against the
-``seen`` key table, reading one column), and writes its rows into a
+Transactions are de-duplicated by id in streaming state, which a micro-batch
+looks up only for the ids that it brings. Requests count at their earliest
+arrival in a micro-batch, so those drop ids of earlier batches by an anti-join
+against the ``seen`` key table. ``foreachBatch`` writes a micro-batch's rows into a
 ``batch_id=<n>`` partition with dynamic partition overwrite. A batch replayed
 after a failure rewrites exactly its own partitions, so a stop and restart
 from the checkpoint neither loses nor repeats rows. Lateness never drops a
 row: no watermark bounds these keys.
 
-Running customer statistics are a streaming aggregation over a streaming
-de-duplication (state in the checkpoint), written whole after each batch.
+Running customer statistics are a streaming aggregation over the same
+de-duplication, written whole after each batch.
 """
 
 from __future__ import annotations
@@ -77,17 +77,23 @@ def transaction_stream(spark: SparkSession, source_dir: str, files_per_batch: in
     return spark.readStream.schema(tx.RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
-def ingest(source: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Upsert the stream into ``out_dir/table`` by TransactionId; quarantine unparsed rows."""
+def write_clean(source: DataFrame, out_dir: str, table: str, rows_of: Callable[[DataFrame], DataFrame], available_now: bool) -> StreamingQuery:
+    """Write ``rows_of`` the clean transactions to ``out_dir/table``, once per TransactionId; quarantine unparsed rows."""
+    clean = tx.clean_rows(source).dropDuplicates(["TransactionId"])
+    both = clean.select(F.struct("*").alias("clean")).unionByName(tx.quarantined_rows(source).select(F.struct("*").alias("unparsed")), allowMissingColumns=True)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        rows = unseen(tx.clean_rows(df).dropDuplicates(["TransactionId"]), "TransactionId", f"{out_dir}/table", batch_id)
-        write_partition(rows, f"{out_dir}/table", batch_id)
-        write_partition(tx.quarantined_rows(df), f"{out_dir}/quarantine", batch_id)
+        write_partition(rows_of(df.where("clean is not null").select("clean.*")), f"{out_dir}/{table}", batch_id)
+        write_partition(df.where("unparsed is not null").select("unparsed.*"), f"{out_dir}/quarantine", batch_id)
         df.unpersist()
 
-    return run(source.writeStream, f"{out_dir}/checkpoint", available_now, batch)
+    return run(both.writeStream, f"{out_dir}/checkpoint", available_now, batch)
+
+
+def ingest(source: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Upsert the stream into ``out_dir/table`` by TransactionId; quarantine unparsed rows."""
+    return write_clean(source, out_dir, "table", lambda rows: rows, available_now)
 
 
 def customer_stats(source: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -104,28 +110,15 @@ def customer_stats(source: DataFrame, out_dir: str, available_now: bool = True)
 def transaction_features(source: DataFrame, stats: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
     """Date parts and fitted customer statistics of each clean transaction, once per id."""
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        rows = unseen(tx.clean_rows(df).dropDuplicates(["TransactionId"]), "TransactionId", f"{out_dir}/features", batch_id)
-        enriched = fx.attach_customer_stats(rows.withColumns(fx.date_parts()), stats)
-        write_partition(enriched.select("TransactionId", *fx.DATE_PARTS, *fx.STAT_COLUMNS), f"{out_dir}/features", batch_id)
-        write_partition(tx.quarantined_rows(df), f"{out_dir}/quarantine", batch_id)
-        df.unpersist()
+    def enriched(rows: DataFrame) -> DataFrame:
+        return fx.attach_customer_stats(rows.withColumns(fx.date_parts()), stats).select("TransactionId", *fx.DATE_PARTS, *fx.STAT_COLUMNS)
 
-    return run(source.writeStream, f"{out_dir}/checkpoint", available_now, batch)
+    return write_clean(source, out_dir, "features", enriched, available_now)
 
 
 def score_transactions(source: DataFrame, score: Callable[[DataFrame], DataFrame], out_dir: str, available_now: bool = True) -> StreamingQuery:
     """What ``score`` returns for the clean transactions of the stream, once per TransactionId."""
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        rows = unseen(tx.clean_rows(df).dropDuplicates(["TransactionId"]), "TransactionId", f"{out_dir}/scores", batch_id)
-        write_partition(score(rows), f"{out_dir}/scores", batch_id)
-        write_partition(tx.quarantined_rows(df), f"{out_dir}/quarantine", batch_id)
-        df.unpersist()
-
-    return run(source.writeStream, f"{out_dir}/checkpoint", available_now, batch)
+    return write_clean(source, out_dir, "scores", score, available_now)
 
 
 def request_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
