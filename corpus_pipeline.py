@@ -43,8 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place of every tokenised piece in training sequences of 1,024 tokens."""
-    return pack(token_pieces(docs, queries.tokenizer()))
+    """Token ids of every piece and its place in training sequences of 1,024 tokens."""
+    return pack(token_pieces(docs, queries.tokenizer(), with_ids=True))
 
 
 STAGES = [

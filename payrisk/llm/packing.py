@@ -37,7 +37,8 @@ def token_pieces(docs: DataFrame, tokenizer: BpeTokenizer, length: int = 1024, e
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared.value.encode
-        for batch in batches:
+        # Few texts at a time, as their ids take more memory than they do.
+        for batch in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
             out: dict[str, list] = {name: [] for name in types}
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
@@ -152,12 +153,12 @@ def pack(pieces: DataFrame, capacity: int = 1024, length_col: str = "length") ->
     and keeps every row and column; lengths are 1 to ``capacity``. An empty
     table stays empty.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    rows = pieces.select(F.struct("*").alias("item"), F.col(length_col).alias("size"), F.monotonically_increasing_id().alias("row"))
+    pieces = pieces.drop("sequence_id", "offset")
+    rows = stored(pieces.select(F.struct("*").alias("item"), F.col(length_col).alias("size"), F.monotonically_increasing_id().alias("row")), "pieces")
     full = rows.where(F.col("size") == capacity).select("item.*", (2 * F.col("row") + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     rest = rows.where(F.col("size") < capacity)
     blocks = -(-rest.count() // BLOCK) or 1
-    dealt = rest.groupBy(F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("size", "item")).alias("items"))
+    dealt = rest.groupBy(F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("size", "row")).alias("items"))
     dealt = stored(dealt, "blocks")
     sizes = dealt.select("block", F.col("items.size").alias("sizes"), F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"))
     none = F.lit(None).cast("array<int>")
@@ -169,6 +170,6 @@ def pack(pieces: DataFrame, capacity: int = 1024, length_col: str = "length") ->
             state = sizes.join(best.select("block", "island", F.col("bins").alias("own")), ["block", "island"]).join(guests, ["block", "island"])
     worth = F.struct(-F.col("count"), "fullness", "island")
     chosen = best.groupBy("block").agg(F.max_by(F.struct("bins", "offsets"), worth).alias("best"))
-    placed = dealt.join(chosen, "block").select("block", F.inline(F.arrays_zip(F.col("items.item").alias("item"), F.col("best.bins").alias("bin"), F.col("best.offsets").alias("offset"))))
-    placed = placed.select("item.*", (2 * (F.shiftleft("block", 20) + F.col("bin"))).alias("sequence_id"), "offset")
-    return full.unionByName(placed)
+    placed = dealt.join(chosen, "block").select("block", F.inline(F.arrays_zip(F.col("items.row").alias("row"), F.col("best.bins").alias("bin"), F.col("best.offsets").alias("offset"))))
+    placed = placed.select("row", (2 * (F.shiftleft("block", 20) + F.col("bin"))).alias("sequence_id"), "offset")
+    return full.unionByName(rest.join(placed, "row").select("item.*", "sequence_id", "offset"))

@@ -190,3 +190,4 @@ def test_pipeline_stages_pass_documents_on(spark, odd_docs):
         docs = stage(spark, docs, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).cache()
         assert docs.count(), name
     assert {"doc_id", "sequence_id", "offset", "length"} <= set(docs.columns)
+    assert all(len(row.ids) == row.length and zlib.crc32(np.array(row.ids, "<u4").tobytes()) == row.ids_crc32 for row in docs.collect())
