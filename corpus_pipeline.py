@@ -18,6 +18,11 @@ from payrisk.llm.packing import pack, token_pieces
 from payrisk.llm.simhash_dedup import simhash_groups
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which tells rows apart where ids are null or repeated. Stored, as numbers given again may differ."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered", compression="zstd")
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a language; fill in the language where it is missing."""
     found = identify_language(docs, learn_profiles(docs)).where(F.col("lang_pred") != UNDETERMINED)
@@ -31,15 +36,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = simhash_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest id, null last."""
+    rows = numbered(docs)
+    groups = simhash_groups(rows, id_col="_row").join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = groups.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and select documents so that the sources reach their target weights."""
-    copies = mix_sources(docs, weights=queries.quality_weights(spark, data_dir)).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    rows = numbered(docs)
+    copies = mix_sources(rows, weights=queries.quality_weights(spark, data_dir), row_col="_row").where("copies > 0").select("_row", "copies")
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -105,9 +105,10 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: s
 
     Returns the id column, ``fingerprint`` (16 lower-case hex digits) and
     ``component_id``: the smallest id reachable over links between fingerprints
-    that differ in at most ``radius`` bits, its own included. Ids are bigint,
-    unique and not null. Null and empty texts have fingerprint 0 and link like
-    any other; repeated texts share a fingerprint. An empty table gives no rows.
+    that differ in at most ``radius`` bits, its own included. Ids are bigint; rows
+    with a null or repeated id link like any other, and a group without any id has
+    a null ``component_id``. Null and empty texts have fingerprint 0 and link too;
+    repeated texts share a fingerprint. An empty table gives no rows.
     """
 
     @F.arrow_udf("long")
@@ -115,7 +116,10 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: s
         return pa.array([fingerprint(text, shingle) for text in texts.to_pylist()], pa.int64())
 
     rows = stored(docs.select(F.col(id_col).cast("long").alias("id"), prints_of(F.col(text_col).cast("binary")).alias("fingerprint")), "fingerprints")
-    prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("node")), "distinct_fingerprints")
+    # The fingerprints themselves are the nodes: unlike ids, they are never null.
+    prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("id")).withColumn("node", F.col("fingerprint")), "distinct_fingerprints")
     groups = connected_components(fingerprint_links(prints, radius))
-    groups = prints.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    groups = prints.join(groups, "node", "left").select("fingerprint", "id", F.coalesce("component", "node").alias("component"))
+    smallest = groups.groupBy("component").agg(F.min("id").alias("component_id"))
+    groups = groups.join(smallest, "component").select("fingerprint", "component_id")
     return rows.join(groups, "fingerprint").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -9,14 +9,15 @@ from pyspark.sql.window import Window
 from payrisk.session import run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to the cluster's shared folder and read it back.
 
     Cuts the lineage with files that outlive any executor, so later steps
     neither repeat the work nor see other row numbers than earlier ones.
+    ``compression`` names a Parquet codec, by default the session's.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -78,6 +79,19 @@ def test_simhash_groups_match_brute_force(odd_docs, texts):
     assert len(set(group.values())) < len(prints) - 20
 
 
+def test_simhash_groups_of_null_ids(spark):
+    # Made-up texts, each a few words longer than the last, whose fingerprints differ in few bits.
+    words = [f"word{i}" for i in range(1000)]
+    texts = [" ".join(words[:n]) for n in range(868, 1001, 12)] + ["alone"]
+    prints = dict(enumerate(map(plain_fingerprint, texts)))
+    group = components(prints, ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3))
+    ids = [None if i % 2 or i == 0 else i for i in prints]
+    least = {g: min((ids[i] for i in prints if group[i] == g and ids[i] is not None), default=None) for g in group.values()}
+    found = simhash_groups(spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")).collect()
+    assert Counter(map(tuple, found)) == Counter((ids[i], f"{prints[i]:016x}", least[group[i]]) for i in prints)
+    assert len(set(prints.values())) > len(set(group.values()))
+
+
 def test_every_close_pair_shares_a_table():
     masks = [mask % 2**64 for mask in covering_masks(3)]
     assert all(any(not mask & (1 << a | 1 << b | 1 << c) for mask in masks) for a, b, c in combinations(range(64), 3))

@@ -10,6 +10,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -183,6 +184,21 @@ def test_shards_hold_equally_many_rows_and_prune(spark, odd_docs, tmp_path):
     assert hilbert_shards(odd_docs.where("false"), ["source", "n_chars"]).count() == 0
 
 
+def test_pipeline_keeps_rows_with_null_and_repeated_ids(spark, odd_docs, odd_dir):
+    # Made-up rows: two null ids with texts of their own, one row three times, one id with two texts.
+    text = lambda name: " ".join(f"{name}{i}" for i in range(50))
+    made_up = [(None, text("a")), (None, text("b")), (1, text("c")), (1, text("c")), (1, text("c")), (2, text("d")), (2, text("e")), (None, text("e"))]
+    docs = spark.createDataFrame([(key, text, "en", "s", len(text)) for key, text in made_up], "doc_id long, text string, lang string, source string, n_chars long")
+    once = corpus_pipeline.keep_one_of_similar(spark, docs, odd_dir)
+    expected = [(None, text("a")), (None, text("b")), (1, text("c")), (2, text("d")), (2, text("e"))]
+    assert sorted(map(str, once.select("doc_id", "text").collect())) == sorted(str(Row(doc_id=key, text=text)) for key, text in expected)
+    # One source gets 1.5 times its words: every document once or twice, whichever ids they bear.
+    for rows in (once, docs):
+        before = Counter(row.text for row in rows.collect())
+        after = Counter(row.text for row in corpus_pipeline.mix(spark, rows, odd_dir).collect())
+        assert all(n <= after[key] <= 2 * n for key, n in before.items()) and abs(after.total() - 1.5 * before.total()) <= 0.5
+
+
 def test_pipeline_stages_pass_documents_on(spark, odd_docs):
     docs, columns = odd_docs, odd_docs.columns
     for name, stage in corpus_pipeline.STAGES:
