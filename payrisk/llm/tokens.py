@@ -28,17 +28,23 @@ def _byte_letters() -> dict[str, int]:
 class BpeTokenizer:
     """Encodes texts with the vocabulary of a ``tokenizers`` JSON file; ids rank the merges.
 
-    Special tokens that stand in a text are ordinary text.
+    An added token that stands in a text, such as ``<|endoftext|>``, becomes its own id, and
+    the text on either side is cut by itself.
     """
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             data = json.load(file)
-        special = {x["content"] for x in data.get("added_tokens", [])}
-        self.vocabulary = {token: i for token, i in data["model"]["vocab"].items() if token not in special}
+        self.added = {x["content"]: x["id"] for x in data.get("added_tokens", [])}
+        self.vocabulary = {token: i for token, i in data["model"]["vocab"].items() if token not in self.added}
 
     def __getstate__(self) -> dict:
-        return {"vocabulary": self.vocabulary}
+        return {"added": self.added, "vocabulary": self.vocabulary}
+
+    @cached_property
+    def added_tokens(self) -> re.Pattern:
+        """Finds added tokens, the longest where several begin."""
+        return re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
 
     @cached_property
     def encoding(self) -> tiktoken.Encoding:
@@ -47,6 +53,14 @@ class BpeTokenizer:
         return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        """Ids of the whole text. Long white space is cut before its last character, where ``SPLIT`` cuts it too."""
+        """Ids of the whole text."""
+        ids, begin = [], 0
+        for found in self.added_tokens.finditer(text):
+            ids += [*self.encode_plain(text[begin : found.start()]), self.added[found[0]]]
+            begin = found.end()
+        return ids + self.encode_plain(text[begin:])
+
+    def encode_plain(self, text: str) -> list[int]:
+        """Ids of a text without added tokens. Long white space is cut before its last character, where ``SPLIT`` cuts it too."""
         cuts = [0, *(found.end() - 1 for found in LONG_SPACE.finditer(text)), len(text)]
         return [token for begin, end in zip(cuts[:-1], cuts[1:], strict=True) for token in self.encoding.encode_ordinary(text[begin:end])]

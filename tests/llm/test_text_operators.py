@@ -47,6 +47,15 @@ def test_very_long_white_space_is_tokenised_alike(vocabulary):
     assert len(vocabulary.encode(" " * 1_500_000 + "x")) > 1
 
 
+def test_added_tokens_in_texts_have_their_own_id(vocabulary):
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    end = "<|endoftext|>"
+    # Made-up texts that hold the name of the vocabulary's added token.
+    for text in (f"a {end} b", end, end * 2, f"a  {end}  b\n", f"<|endof{end}text|>", end.upper(), f"x{' ' * 100_005}{end}{' ' * 100_005}y"):
+        assert vocabulary.encode(text) == plain.encode(text, add_special_tokens=False).ids
+    assert vocabulary.encode(f"a {end} b") == [64, 220, 50256, 275]
+
+
 def test_language_of_odd_texts(spark, odd_docs):
     found = identify_language(odd_docs.withColumn("score", F.lit("old")).withColumn("found", F.lit(1)), learn_profiles(odd_docs))
     rows = {row.doc_id: row for row in found.collect()}
@@ -91,7 +100,6 @@ def test_chat_windows_of_odd_conversations(spark, vocabulary):
 
 def test_packed_sequences_hold_every_token_once(spark, odd_docs, texts, vocabulary):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     rows = pack(token_pieces(odd_docs, vocabulary, with_ids=True)).collect()
     found: dict[int, list] = defaultdict(list)
     places = defaultdict(list)
