@@ -6,12 +6,13 @@ Each stage takes (spark, docs, data_dir) and returns what the next one reads;
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm import queries
 from payrisk.llm.common import stored
-from payrisk.llm.language_id import UNDETERMINED, identify_language, learn_profiles
+from payrisk.llm.language_id import identify_language, learn_profiles
 from payrisk.llm.line_dedup import remove_repeated_lines
 from payrisk.llm.mixing import mix_sources
 from payrisk.llm.packing import pack, token_pieces
@@ -24,8 +25,19 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language; fill in the language where it is missing."""
-    found = identify_language(docs, learn_profiles(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents in no known language; fill in the language where it is missing.
+
+    Where no document names its language, none is known: all texts with a letter stay.
+    """
+
+    @F.arrow_udf("boolean")
+    def has_letter(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, text.as_py() or "")) for text in texts], pa.bool_())
+
+    profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(has_letter("text"))
+    found = identify_language(docs, profiles).where("score > 0")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

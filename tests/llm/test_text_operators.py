@@ -192,6 +192,16 @@ def test_shards_hold_equally_many_rows_and_prune(spark, odd_docs, tmp_path):
     assert hilbert_shards(odd_docs.where("false"), ["source", "n_chars"]).count() == 0
 
 
+def test_pipeline_keeps_texts_when_no_language_is_named(spark, odd_dir):
+    texts = ["plain words", "слова", "12 !", "", None]
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = lambda rows: {row.doc_id: row.lang for row in corpus_pipeline.keep_identified(spark, rows, odd_dir).collect()}
+    assert kept(docs) == {0: None, 1: None}
+    # Once English is known, a text that shares no letter with it is in no known language.
+    assert kept(docs.withColumn("lang", F.when(F.col("doc_id") == 0, "en"))) == {0: "en"}
+    assert kept(docs.union(spark.createDataFrame([(9, "more plain words", "en")], docs.schema))) == {0: "en", 9: "en"}
+
+
 def test_pipeline_keeps_rows_with_null_and_repeated_ids(spark, odd_docs, odd_dir):
     # Made-up rows: two null ids with texts of their own, one row three times, one id with two texts.
     text = lambda name: " ".join(f"{name}{i}" for i in range(50))
