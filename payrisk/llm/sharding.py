@@ -7,9 +7,11 @@ a run of the curve spans a narrow range in every column. Shards are such runs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.llm.common import running_totals, stored
@@ -42,11 +44,11 @@ def hilbert_index(levels: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
-def ordinal(column: str, kind: str) -> Column:
-    """A number in the order of the column's values; of strings, the first six bytes."""
-    if kind == "string":
-        return F.conv(F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
-    return F.col(column).cast("double")
+def ranked(rows: DataFrame, column: str) -> DataFrame:
+    """Replace each string in ``column`` by the number of rows that hold a smaller one; null stays null."""
+    values = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_n"))
+    ranks = running_totals(values, [column], "_n", "_rank").select(column, F.col("_rank").cast("double"))
+    return rows.join(ranks, column, "left").drop(column).withColumnRenamed("_rank", column)
 
 
 def hilbert_shards(docs: DataFrame, columns: list[str], shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -60,8 +62,11 @@ def hilbert_shards(docs: DataFrame, columns: list[str], shards: int = 16, id_col
     """
     types = dict(docs.dtypes)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    dims = [ordinal(name, types[name]).alias(f"_{i}") for i, name in enumerate(columns)]
+    strings = [f"_{i}" for i, name in enumerate(columns) if types[name] == "string"]
+    dims = [F.col(name).cast("string" if types[name] == "string" else "double").alias(f"_{i}") for i, name in enumerate(columns)]
     rows = stored(docs.select(F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), *dims), "metadata")
+    if strings:
+        rows = stored(reduce(ranked, strings, rows), "ranked_metadata")
     steps = [i / 2**BITS for i in range(1, 2**BITS)]
     cuts = rows.agg(*[F.percentile_approx(f"_{i}", steps).alias(f"_{i}") for i in range(len(columns))]).first()
 

@@ -192,6 +192,12 @@ def test_shards_hold_equally_many_rows_and_prune(spark, odd_docs, tmp_path):
     assert hilbert_shards(odd_docs.where("false"), ["source", "n_chars"]).count() == 0
 
 
+def test_shards_prune_on_strings_that_begin_alike(spark):
+    docs = spark.range(1600).selectExpr("id as doc_id", "'text ' || id as text", "if(id < 10, null, 'common_crawl_' || chr(97 + id % 16)) as source")
+    shards = hilbert_shards(docs, ["source"]).join(docs, "doc_id").groupBy("source").agg(F.countDistinct("shard").alias("n")).collect()
+    assert len(shards) == 17 and max(row.n for row in shards) <= 2
+
+
 def test_pipeline_keeps_texts_when_no_language_is_named(spark, odd_dir):
     texts = ["plain words", "слова", "12 !", "", None]
     docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
