@@ -16,6 +16,7 @@ from payrisk.llm.embedding_dedup import embedding_groups
 from payrisk.llm.exact_dedup import exact_duplicates
 from payrisk.llm.language_id import identify_language, learn_profiles
 from payrisk.llm.line_dedup import remove_repeated_lines
+from payrisk.llm.manifest import dataset_manifest, root_of, row_digest
 from payrisk.llm.mixing import mix_sources
 from payrisk.llm.packing import pack, token_pieces
 from payrisk.llm.sharding import hilbert_shards
@@ -111,3 +112,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of equally many documents, in Hilbert-curve order of source, language and length."""
     shards = hilbert_shards(documents(spark, data_dir), ["source", "lang", "n_chars"])
     return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def verified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash tree over all documents, tried on texts that lost their line breaks.
+
+    Every other document, by a checksum of its id, is tampered with in that way
+    and no other. ``verified`` tells whether the row still leads to the root.
+    """
+    docs = documents(spark, data_dir)
+    leaf = lambda text: row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    changed = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    docs = docs.withColumn("tampered", F.when(changed, leaf(F.replace("text", F.lit("\n"), F.lit("")))))
+    found = dataset_manifest(docs, leaf(F.col("text")), ["doc_id", "tampered"])
+    proof = F.array_join(F.transform("siblings", lambda run: F.concat(run["before"], run["after"])), "")
+    folded = root_of(F.coalesce("tampered", "leaf"), F.col("siblings")).alias("folded_root")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), folded).withColumn("verified", F.col("folded_root") == F.col("root"))
