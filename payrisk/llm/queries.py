@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.chat_format import chat_windows, read_windows
 from payrisk.llm.common import partitions
+from payrisk.llm.divergence import source_divergence
 from payrisk.llm.embedding_dedup import embedding_groups
 from payrisk.llm.exact_dedup import exact_duplicates
 from payrisk.llm.language_id import identify_language, learn_profiles
@@ -128,3 +129,8 @@ def verified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     proof = F.array_join(F.transform("siblings", lambda run: F.concat(run["before"], run["after"])), "")
     folded = root_of(F.coalesce("tampered", "leaf"), F.col("siblings")).alias("folded_root")
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), folded).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def divergence_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words mark each source."""
+    return source_divergence(documents(spark, data_dir))
