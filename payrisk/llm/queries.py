@@ -24,6 +24,7 @@ from payrisk.llm.sharding import hilbert_shards
 from payrisk.llm.simhash_dedup import simhash_groups
 from payrisk.llm.substring_dedup import remove_repeated_passages
 from payrisk.llm.tokens import BpeTokenizer
+from payrisk.llm.toxicity import learn_toxicity, score_toxicity
 from payrisk.session import table_path
 
 
@@ -134,3 +135,10 @@ def verified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def divergence_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and which words mark each source."""
     return source_divergence(documents(spark, data_dir))
+
+
+def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity; a fifth of the documents, by id, is held out of the training."""
+    docs = documents(spark, data_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
+    model = learn_toxicity(docs.where("not held_out"), spark.read.parquet(table_path(data_dir, "labels")))
+    return score_toxicity(docs, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
