@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from payrisk.llm.common import running_totals, stored
 
 RUN = 3
-BLOCK = RUN**9
+BLOCK = RUN**6
 """Nodes that one window covers at most. Runs never reach from one block into the next."""
 SIBLINGS = "array<struct<before: string, after: string>>"
 
