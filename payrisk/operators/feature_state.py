@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from payrisk.operators import features as fx
 from payrisk.operators.quantiles import exact_quantiles
+from payrisk.operators.running import stored
 from payrisk.operators.scaling import fit_standard_scale, standard_scale
 
 BASE_NUMERIC = ["Amount", "Value", "PricingStrategy"]
@@ -64,10 +65,11 @@ class FeatureState:
         currency = F.coalesce(F.col("CurrencyCode"), F.lit(self.currency_mode))
         return x.withColumns(nums | fx.one_hot(currency, ["UGX"], CURRENCY_PREFIX))
 
-    def transform(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    def transform(self, df: DataFrame, keep: list[str] | None = None, currencies: list[str] | None = None) -> DataFrame:
         """``keep`` columns, the model inputs, and the label when ``df`` has it.
 
-        Currencies may differ only in case; ``df`` is then of a ``feature_session``.
+        ``currencies`` names the ones to encode, by default all fitted. Currencies may
+        differ only in case; ``df`` is then of a ``feature_session``.
         """
         keep = ["TransactionId"] if keep is None else keep
         x = self.raw_inputs(df)
@@ -76,9 +78,9 @@ class FeatureState:
             for c in RAW_INPUTS
         ]
         currency = F.coalesce(F.col("CurrencyCode"), F.lit(self.currency_mode))
-        cats = [v.alias(k) for k, v in fx.one_hot(currency, self.currencies, CURRENCY_PREFIX).items()]
+        cats = [v.alias(k) for k, v in fx.one_hot(currency, self.currencies if currencies is None else currencies, CURRENCY_PREFIX).items()]
         label = [F.col(LABEL).cast("int").alias(LABEL)] if LABEL in df.columns else []
-        return x.select(*[F.col(c) for c in keep], *nums, *cats, *label)
+        return x.select(*[F.col(f"`{c}`") for c in keep], *nums, *cats, *label)
 
     def to_json(self) -> str:
         return json.dumps(
@@ -119,8 +121,8 @@ def fit_feature_state(rows: DataFrame, label_col: str = LABEL) -> FeatureState:
 
     Weight of evidence uses the rows with a label; everything else uses all rows.
     """
-    stats = fx.customer_stats(rows).checkpoint(eager=True)
-    woe = fx.fit_woe(rows, fx.WOE_COLUMNS, label_col).checkpoint(eager=True)
+    stats = stored(fx.customer_stats(rows), "customer_stats")
+    woe = fx.fit_woe(rows, fx.WOE_COLUMNS, label_col)
     mode = fx.mode_of(rows, "CurrencyCode")
     currencies = fx.categories_of(rows, "CurrencyCode", mode)
     partial = FeatureState({}, {}, mode, currencies, woe, stats)

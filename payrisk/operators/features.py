@@ -1,9 +1,10 @@
 """Transaction-level model inputs: date parts, customer amount statistics,
 weight of evidence, imputation and one-hot currency.
 
-Fitted lookups (a row per customer or category) are tables joined by key, however
-many rows they have; adaptive execution picks the join and splits a key that
-holds a large share of the transactions.
+Fitted lookups (a row per customer or category) are stored tables joined by key,
+however many rows they have. Spark knows a stored table's size: it sends a small
+one to every task, so that the transactions stay where they are, and shuffles
+both sides for a large one.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.operators.running import stored
+
 DATE_PARTS = ["TransactionHour", "TransactionDay", "TransactionMonth", "TransactionYear"]
 STAT_COLUMNS = ["TotalTransactionAmount", "AverageTransactionAmount", "TransactionCount", "StdTransactionAmount"]
 WOE_COLUMNS = ["ProviderId", "ProductId", "ProductCategory", "ChannelId", "CountryCode"]
@@ -86,10 +89,12 @@ def fit_woe(df: DataFrame, cols: list[str] = WOE_COLUMNS, label_col: str = "is_h
     """
     counts = woe_counts(df, cols, label_col).select(
         "feature", "category", (F.col("rows") - F.col("positives") + 0.5).alias("good"), (F.col("positives") + 0.5).alias("bad")
-    ).checkpoint(eager=True)
+    )
+    counts = stored(counts, "category_counts")
     totals = counts.groupBy("feature").agg(F.sum("good").alias("_good"), F.sum("bad").alias("_bad"), F.count("*").alias("_n"))
     woe = F.ln((F.col("good") / F.col("_good")) / (F.col("bad") / F.col("_bad")))
-    return counts.join(totals, "feature").select("feature", "category", "good", "bad", F.when(F.col("_n") == 1, 0.0).otherwise(woe).alias("woe"))
+    fitted = counts.join(totals, "feature").select("feature", "category", "good", "bad", F.when(F.col("_n") == 1, 0.0).otherwise(woe).alias("woe"))
+    return stored(fitted, "weight_of_evidence")
 
 
 def attach_woe(df: DataFrame, woe: DataFrame, cols: list[str] = WOE_COLUMNS) -> DataFrame:

@@ -19,7 +19,8 @@ from payrisk.operators.running import stored
 from payrisk.operators.scaling import fit_standard_scale, standard_scale
 from payrisk.operators.splitting import stratified_split
 from payrisk.plans.common import FIT_CUTOFF, RFM_INPUTS, before_cutoff, clean, clean_once
-from payrisk.session import feature_session, run_dir
+from payrisk.session import feature_session, run_dir, shared_dir
+from payrisk.sources.versions import VersionedTables
 
 PROJECTION_COLUMNS = [
     "TransactionId", "BatchId", "AccountId", "SubscriptionId", "CustomerId", "CurrencyCode", "CountryCode",
@@ -33,7 +34,7 @@ WOE_INPUTS = RFM_INPUTS + fx.WOE_COLUMNS
 
 def labelled(clean_df: DataFrame) -> DataFrame:
     """Clean transactions with the fixed-centre proxy label of their customer."""
-    labels = labeling.proxy_labels_fixed_centres(clean_df).select("CustomerId", "is_high_risk").checkpoint(eager=True)
+    labels = stored(labeling.proxy_labels_fixed_centres(clean_df).select("CustomerId", "is_high_risk"), "labels")
     return labeling.attach_label(clean_df, labels)
 
 
@@ -50,7 +51,7 @@ def customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean transaction with its customer's statistics fitted before the cutoff."""
     c = clean_once(spark, data_dir, RFM_INPUTS)
-    stats = fx.customer_stats(before_cutoff(c)).checkpoint(eager=True)
+    stats = stored(fx.customer_stats(before_cutoff(c)), "customer_stats")
     out = fx.attach_customer_stats(c.select("TransactionId", "CustomerId"), stats)
     return out.select("TransactionId", "CustomerId", *fx.STAT_COLUMNS)
 
@@ -142,6 +143,17 @@ def read_table(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     return spark.read.schema(feature_schema(names)).option("header", True).option("enforceSchema", False).csv(path)
 
 
+def save_features(rows: DataFrame, state: FeatureState, folder: str) -> None:
+    """Write the model input table of labelled transactions, and the state that it was made with, to a new folder."""
+    state.save(f"{folder}/state")
+    write_table(matrix(rows, state), f"{folder}/features")
+
+
+def saved_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The model input table in ``folder``, its columns in the order of the state beside it."""
+    return read_table(spark, f"{folder}/features", FeatureState.load(spark, f"{folder}/state").output_names)
+
+
 def feature_matrix_fixed_centres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labelled model inputs with all state fitted on the full clean table.
 
@@ -150,10 +162,8 @@ def feature_matrix_fixed_centres(spark: SparkSession, data_dir: str, out_dir: st
     """
     out_dir = out_dir or run_dir(spark, "feature_matrix")
     spark = feature_session(spark)
-    rows, state = fit_full(spark, data_dir)
-    state.save(f"{out_dir}/state")
-    write_table(matrix(rows, state), f"{out_dir}/features")
-    return read_table(spark, f"{out_dir}/features", state.output_names)
+    save_features(*fit_full(spark, data_dir), out_dir)
+    return saved_features(spark, out_dir)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -161,22 +171,30 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     return feature_matrix_fixed_centres(spark, data_dir, out_dir or run_dir(spark, "feature_table"))
 
 
-def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the model input table to a folder of this run and read it back."""
-    out_dir = out_dir or run_dir(spark, "write_feature_table")
+FEATURE_TABLE = "feature_table"
+
+
+def write_feature_table(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Write the model input table, in place of the one written before, and read it back.
+
+    ``tables_dir`` holds the versions of the table, by default in the shared folder.
+    """
+    tables_dir = tables_dir or f"{shared_dir(spark)}/payrisk/tables"
     spark = feature_session(spark)
-    rows, state = fit_full(spark, data_dir)
-    write_table(matrix(rows, state), f"{out_dir}/features")
-    return read_table(spark, f"{out_dir}/features", state.output_names)
+    fitted = fit_full(spark, data_dir)
+    folder = VersionedTables(spark, tables_dir).replace(FEATURE_TABLE, lambda folder: save_features(*fitted, folder))
+    return saved_features(spark, folder)
 
 
-def scan_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written model input table read back with declared types."""
-    out_dir = run_dir(spark, "scan_feature_table")
+def scan_feature_table(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """The model input table that ``write_feature_table`` last wrote to ``tables_dir``, with declared types.
+
+    Without ``tables_dir`` the table is written first, for the transactions in ``data_dir``.
+    """
+    if tables_dir is None:
+        return write_feature_table(spark, data_dir, run_dir(spark, "scan_feature_table"))
     spark = feature_session(spark)
-    rows, state = fit_full(spark, data_dir)
-    write_table(matrix(rows, state), f"{out_dir}/features")
-    return read_table(spark, f"{out_dir}/features", state.output_names)
+    return saved_features(spark, VersionedTables(spark, tables_dir).folder(FEATURE_TABLE))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

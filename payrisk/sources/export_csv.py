@@ -1,7 +1,8 @@
 """CSV exports of the transaction feed, parsed line by line with column functions.
 
 The parser takes rows of (file_name, line_number, line) and works the same on
-a table of lines and on files read as a stream. Per line: a trailing carriage
+a table of lines and on files, read as a batch or a stream. A large file is read by
+many tasks, a block each; lines are numbered from the blocks' line counts. Per line: a trailing carriage
 return and a leading byte-order mark are dropped; line 1 of a file (the
 header), blank lines and repeated header lines are skipped. Fields split on
 commas outside double quotes; a quoted field loses its quotes (a doubled quote
@@ -12,18 +13,18 @@ does not parse to its column type, is rejected with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
 from payrisk.functions.timestamps import parse_event_time
+from payrisk.operators.running import stored
 from payrisk.sources.transactions import CLEAN_SCHEMA
 
 CSV_FIELDS = [f for f in CLEAN_SCHEMA.fields if f.name != "ReceivedAt"]
 CSV_COLUMNS = [f.name for f in CSV_FIELDS]
 HEADER = ",".join(CSV_COLUMNS)
 MISSING = ["NA", "N/A", "null", "NaN", ""]
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 WHOLE = r"^\s*[+-]?\d+\s*$"
 DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 WRONG_FIELD_COUNT = "wrong_field_count"
@@ -34,9 +35,23 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^\ufeff", "")
 
 
+def fields_of(line: Column) -> Column:
+    """The fields of a line, cut at its commas outside double quotes.
+
+    Every second piece between quotes lies outside them. Its commas are marked,
+    and the line, put together again, is cut at the marks. Each step reads the line once, however many
+    quotes it has.
+    """
+    mark, comma = "\x1f", "\x1f,"
+    pieces = F.split(F.replace(line, F.lit(mark), F.lit(mark + "0")), '"', -1)
+    marked = F.transform(pieces, lambda piece, at: F.when(at % 2 == 0, F.replace(piece, F.lit(","), F.lit(comma))).otherwise(piece))
+    quoted = F.transform(F.split(F.array_join(marked, '"'), comma, -1), lambda field: F.replace(field, F.lit(mark + "0"), F.lit(mark)))
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ",", -1))
+
+
 def unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 
 
@@ -63,7 +78,7 @@ def content_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every content line with its typed fields and a reject reason (null when accepted)."""
-    c = content_lines(lines).withColumn("_f", F.split(F.col("_text"), SPLIT_OUTSIDE_QUOTES, -1))
+    c = content_lines(lines).withColumn("_f", fields_of(F.col("_text")))
     texts = c.select(
         "file_name",
         "line_number",
@@ -98,15 +113,25 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
 
 
-def file_lines(files: DataFrame, path_col: str = "path", text_col: str = "value") -> DataFrame:
-    """(file_name, line_number, line) from whole-file rows of (path, text).
+def read_files(reader, folder: str) -> DataFrame:
+    """(path, block, value): the lines of the text files in ``folder``; ``reader`` is ``spark.read`` or ``spark.readStream``.
 
-    A file is split on line feeds; a final empty piece after the last line feed
-    is not a line.
+    ``block`` is where the part of the file that Spark read the line with begins.
     """
-    pieces = F.split(F.col(text_col), "\n", -1)
-    body = F.when(F.col(text_col).endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    name = F.regexp_extract(F.col(path_col), r"([^/]+)$", 1)
-    return files.select(name.alias("file_name"), F.posexplode(body).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_number"), "line"
-    )
+    lines = reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", True).load(folder)
+    return lines.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), "value")
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """(file_name, line_number, line) of ``files``, as ``read_files`` gives them.
+
+    A block's lines reach one task in order. They are stored once with their
+    place there, as another read may cut the files elsewhere; a line's number is that place
+    plus the lines of the file's earlier blocks.
+    """
+    lines = stored(files.withColumn("at", F.monotonically_increasing_id()), "file_lines")
+    blocks = lines.groupBy("path", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = stored(blocks.select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")), "file_blocks")
+    name = F.url_decode(F.replace(F.regexp_extract("path", r"([^/]+)$", 1), F.lit("+"), F.lit("%2B")))
+    return lines.join(blocks, ["path", "block"]).select(name.alias("file_name"), (F.col("at") + F.col("shift")).alias("line_number"), F.col("value").alias("line"))

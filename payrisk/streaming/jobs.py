@@ -1,24 +1,23 @@
 """Structured Streaming jobs: transaction ingestion, running customer
 statistics, transaction enrichment, request scoring and CSV file parsing.
 
-Transactions are de-duplicated by id in streaming state, which a micro-batch
-looks up only for the ids that it brings. Requests count at their earliest
-arrival in a micro-batch, so those drop ids of earlier batches by an anti-join
-against the ``seen`` key table. ``foreachBatch`` writes a micro-batch's rows into a
+Transactions and requests are told apart by id in streaming state, kept by
+RocksDB on the executors' disks. A micro-batch looks up only the ids that it
+brings, so its cost does not grow with what came before. ``foreachBatch`` writes a micro-batch's rows into a
 ``batch_id=<n>`` partition with dynamic partition overwrite. A batch replayed
 after a failure rewrites exactly its own partitions, so a stop and restart
 from the checkpoint neither loses nor repeats rows. Lateness never drops a
 row: no watermark bounds these keys.
 
 Running customer statistics are a streaming aggregation over the same
-de-duplication, written whole after each batch.
+de-duplication. Each batch writes the customers that it changed; readers take a
+customer's latest row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,18 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 from payrisk.operators import features as fx
 from payrisk.operators.scorecards import Scorecard, decision
 from payrisk.sources import export_csv, transactions as tx
-from payrisk.sources.requests import checked
+from payrisk.sources.requests import checked, earliest
 
 BATCH = "batch_id"
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def write_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -51,25 +45,28 @@ def write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def unseen(df: DataFrame, key: str, seen_path: str, batch_id: int) -> DataFrame:
-    """Rows whose key no earlier batch recorded in ``seen_path``."""
-    seen = read_table(df.sparkSession, seen_path)
-    if seen is None:
-        return df
-    earlier = seen.where(F.col(BATCH) < batch_id).select(key)
-    return df.join(earlier, key, "left_anti")
-
-
 def stored(spark: SparkSession, path: str) -> DataFrame:
     """A batch-partitioned output without its batch column."""
     return spark.read.parquet(path).drop(BATCH)
 
 
-def run(query_builder, checkpoint: str, available_now: bool = True, batch: Callable | None = None) -> StreamingQuery:
-    w = query_builder.option("checkpointLocation", checkpoint)
-    if batch is not None:
-        w = w.foreachBatch(batch)
-    return (w.trigger(availableNow=True) if available_now else w).start()
+def latest(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The row that the latest batch wrote for each ``key``."""
+    rows = spark.read.parquet(path)
+    newest = F.max_by(F.struct(*[name for name in rows.columns if name not in (key, BATCH)]), BATCH)
+    return rows.groupBy(key).agg(newest.alias("row")).select(key, "row.*")
+
+
+def run(source: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None], available_now: bool = True, mode: str = "append") -> StreamingQuery:
+    """Start the stream with its state in RocksDB, whatever the session keeps other streams' state in."""
+    conf = source.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        writer = source.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(batch)
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def transaction_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -88,7 +85,7 @@ def write_clean(source: DataFrame, out_dir: str, table: str, rows_of: Callable[[
         write_partition(df.where("unparsed is not null").select("unparsed.*"), f"{out_dir}/quarantine", batch_id)
         df.unpersist()
 
-    return run(both.writeStream, f"{out_dir}/checkpoint", available_now, batch)
+    return run(both, f"{out_dir}/checkpoint", batch, available_now)
 
 
 def ingest(source: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -97,14 +94,14 @@ def ingest(source: DataFrame, out_dir: str, available_now: bool = True) -> Strea
 
 
 def customer_stats(source: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Running per-customer statistics over de-duplicated clean transactions."""
+    """Running per-customer statistics over de-duplicated clean transactions; read them with ``latest``."""
     deduped = tx.clean_rows(source).dropDuplicates(["TransactionId"])
     stats = fx.customer_stats(deduped)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/stats")
+        write_partition(df, f"{out_dir}/stats", batch_id)
 
-    return run(stats.writeStream.outputMode("complete"), f"{out_dir}/checkpoint", available_now, batch)
+    return run(stats, f"{out_dir}/checkpoint", batch, available_now, "update")
 
 
 def transaction_features(source: DataFrame, stats: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -130,14 +127,18 @@ def request_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
 
 
 def score_requests(source: DataFrame, card: Scorecard, out_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Validate and score the first arrival of each request_id; rejects get a reason."""
+    """Validate and score the first arrival of each request_id; rejects get a reason.
+
+    The state passes each id on once, with any of its rows. Which of a micro-batch's
+    rows arrived first is then settled among the new ids only.
+    """
+    new = source.select("request_id").dropDuplicates(["request_id"])
+    both = source.select(F.struct("*").alias("request")).unionByName(new.select(F.col("request_id").alias("new_id")), allowMissingColumns=True)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        first = df.groupBy("request_id").agg(
-            F.min("received_at").alias("received_at"), F.min_by("body", "received_at").alias("body")
-        )
-        first = unseen(first, "request_id", f"{out_dir}/seen", batch_id).persist()
-        write_partition(first.select("request_id"), f"{out_dir}/seen", batch_id)
+        df = df.persist()
+        ids = df.where("new_id is not null").select(F.col("new_id").alias("request_id"))
+        first = earliest(df.where("request is not null").select("request.*")).join(ids, "request_id", "left_semi").persist()
         c = checked(first, card.feature_names)
         inputs = {n: F.col("values")[i] for i, n in enumerate(card.feature_names)}
         valid = c.where("reason is null")
@@ -149,19 +150,14 @@ def score_requests(source: DataFrame, card: Scorecard, out_dir: str, available_n
         rejects = c.where("reason is not null").select("request_id", "received_at", "reason", "body")
         write_partition(rejects, f"{out_dir}/rejects", batch_id)
         first.unpersist()
+        df.unpersist()
 
-    return run(source.writeStream, f"{out_dir}/checkpoint", available_now, batch)
+    return run(both, f"{out_dir}/checkpoint", batch, available_now)
 
 
 def csv_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Whole CSV files arriving in ``folder``, one row per file."""
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
-    )
-    return files.select(F.col("_metadata.file_path").alias("path"), "value")
+    """Lines of the CSV files arriving in ``folder``; large files are read by many tasks."""
+    return export_csv.read_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
 
 
 def parse_csv_files(files: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -173,4 +169,4 @@ def parse_csv_files(files: DataFrame, out_dir: str, available_now: bool = True)
         write_partition(export_csv.rejected(parsed), f"{out_dir}/rejects", batch_id)
         parsed.unpersist()
 
-    return run(files.writeStream, f"{out_dir}/checkpoint", available_now, batch)
+    return run(files, f"{out_dir}/checkpoint", batch, available_now)
