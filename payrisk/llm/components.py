@@ -42,6 +42,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = stars.union(stars.select("b", "a"))
         lowest = stored(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "lowest")
         upper = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = upper.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = stored(upper.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         lower = upper.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         stars = stored(lower.union(lowest).distinct(), "components")

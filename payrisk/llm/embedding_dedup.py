@@ -34,7 +34,7 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
     """For each vector length, the orthogonal axes by falling variance, from a bounded sample."""
     sample: dict[int, list] = {}
-    for row in vectors.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").collect():
+    for row in vectors.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").collect():
         sample.setdefault(len(row[0]), []).append(row[0])
     axes = {}
     for size, rows in sample.items():
@@ -102,15 +102,17 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93, id_col: str =
     its own included) and ``kept`` (whether it is that smallest). Vectors of
     different lengths, null labels, and vectors that are null, empty or zero or
     hold a null, NaN or infinite component link with nothing. Equal vectors are compared
-    once. Ids are bigint, unique and not null. An empty table gives no rows.
+    once. Ids are bigint; rows with a null or repeated id link like any other, and a group
+    without any id has a null ``component_id``. An empty table gives no rows.
     """
     vector = F.col(vector_col)
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = F.col(label_col).isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     rows = stored(vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"), F.when(usable, vector).alias("vector")), "vectors")
     valid = rows.where("vector is not null")
-    distinct = valid.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    distinct = stored(distinct.withColumn("size", F.size("vector")), "distinct_vectors")
+    distinct = valid.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    # Vectors are the nodes, by number: unlike ids, numbers are never null.
+    distinct = stored(distinct.select("*", F.size("vector").alias("size"), F.monotonically_increasing_id().alias("node")), "distinct_vectors")
     tiles = F.ceil(F.col("count") / TILE).cast("int")
     tiled = distinct.join(distinct.groupBy("label", "size").count(), ["label", "size"]).withColumn("tile", F.pmod(F.hash("node"), tiles))
     tiled = tiled.withColumn("other", F.explode(F.when(tiles == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), tiles - 1))))
@@ -124,9 +126,11 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93, id_col: str =
     found = stored(found, "vector_links")
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = distinct.join(links, "node", "left").join(connected_components(found.select("a", "b")), "node", "left")
-    groups = groups.select("label", "vector", F.coalesce("component", "node").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    groups = groups.withColumn("component", F.coalesce("component", "node"))
+    groups = groups.join(groups.groupBy("component").agg(F.min("id").alias("component_id")), "component")
+    groups = groups.select("label", "vector", "component_id", F.lit(True).alias("compared"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     return (
         rows.join(groups, ["label", "vector"], "left")
-        .select(F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-        .withColumn("kept", F.col(id_col) == F.col("component_id"))
+        .select(F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.when(F.col("compared"), F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+        .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
     )

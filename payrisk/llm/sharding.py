@@ -83,7 +83,14 @@ def hilbert_shards(docs: DataFrame, columns: list[str], shards: int = 16, id_col
     return placed.withColumn("shard", shard.cast("int")).select(F.col("id").alias(id_col), "size", "text_crc32", "curve", "shard", (F.col("_place") - first).alias("slot"))
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str, id_col: str = "doc_id") -> None:
-    """Write ``docs`` to a new folder ``path``, one folder for each shard, its rows in curve order."""
-    places = placed.select(id_col, "shard", "slot")
-    docs.drop("shard", "slot").join(places, id_col).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, columns: list[str], path: str, shards: int = 16, text_col: str = "text") -> None:
+    """Write ``docs`` to a new folder ``path``, one folder for each shard, its rows in curve order.
+
+    Every row is written once, whatever its id; columns called ``shard`` or ``slot`` are replaced.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), "numbered")
+    fields = [f"field_{i}" for i in range(len(columns))]
+    known = rows.select("number", F.col("doc")[text_col].alias("text"), *[F.col("doc")[name].alias(field) for name, field in zip(columns, fields, strict=True)])
+    places = hilbert_shards(known, fields, shards, "number", "text").select("number", "shard", "slot")
+    placed = rows.join(places, "number").select(*[F.col("doc")[name].alias(name) for name in docs.columns if name not in ("shard", "slot")], "shard", "slot")
+    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

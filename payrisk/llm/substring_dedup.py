@@ -76,11 +76,11 @@ def window_runs(rolling: Rolling, size: int) -> dict[str, np.ndarray]:
 def _runs(size: int):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, text in enumerate(batch.column(1)):
+            for at, text in enumerate(batch.column(2)):
                 runs = window_runs(Rolling(text.as_py()), size)
                 if len(runs["start"]):
-                    ids = pa.repeat(batch.column(0)[at], len(runs["start"]))
-                    yield pa.RecordBatch.from_arrays([ids, *map(pa.array, runs.values())], ["id", *runs])
+                    keys = [pa.repeat(batch.column(i)[at], len(runs["start"])) for i in (0, 1)]
+                    yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, runs.values())], ["id", "digest", *runs])
 
     return find
 
@@ -88,19 +88,19 @@ def _runs(size: int):
 def _windows(size: int):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, runs in zip(*map(lambda c: c.to_pylist(), batch.columns), strict=True):
+            for key, digest, text, runs in zip(*map(lambda c: c.to_pylist(), batch.columns), strict=True):
                 hashes = Rolling(text).windows(size).view(np.int64)
                 lengths = [run["windows"] for run in runs]
                 at = np.concatenate([np.arange(run["start"], run["start"] + run["windows"], dtype=np.int32) for run in runs])
                 anchors = np.repeat([run["anchor"] for run in runs], lengths)
-                yield pa.RecordBatch.from_arrays([pa.array([key] * len(at), pa.int64()), pa.array(anchors), pa.array(hashes[at]), pa.array(at)], ["id", "anchor", "hash", "start"])
+                yield pa.RecordBatch.from_arrays([pa.array([key] * len(at), pa.int64()), pa.array([digest] * len(at), pa.int64()), pa.array(anchors), pa.array(hashes[at]), pa.array(at)], ["id", "digest", "anchor", "hash", "start"])
 
     return find
 
 
 def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
-    """(id, begin, end): stretches of windows of ``docs`` (id, text as binary) that a document with a smaller id holds too."""
-    runs = stored(docs.mapInArrow(_runs(size), "id long, anchor long, run long, start int, windows int"), "window_runs")
+    """(id, digest, begin, end): stretches of windows of ``docs`` (id, digest, text as binary) that a document with a smaller id holds too."""
+    runs = stored(docs.mapInArrow(_runs(size), "id long, digest long, anchor long, run long, start int, windows int"), "window_runs")
     anchors = runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), (F.min("run") < F.max("run")).alias("several"))
     # Sums are stored before they are joined: Spark then sees both sides' shuffles and splits a passage that very many documents hold.
     anchors = stored(anchors.where("low < high").select("anchor", "several"), "anchors")
@@ -108,12 +108,12 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     firsts = stored(shared.groupBy("anchor", "run").agg(F.min("id").alias("first")), "first_runs")
     runs = stored(shared.join(firsts, ["anchor", "run"]).select("*", (F.col("id") > F.col("first")).alias("later")).where("later or several"), "runs_by_first")
     single = F.struct("anchor", "start", "windows")
-    opened = runs.where("not later").groupBy("id").agg(F.collect_list(single).alias("runs"))
-    windows = stored(docs.join(opened, "id").mapInArrow(_windows(size), "id long, anchor long, hash long, start int"), "windows")
+    opened = runs.where("not later").groupBy("id", "digest").agg(F.collect_list(single).alias("runs"))
+    windows = stored(docs.join(opened, ["id", "digest"]).mapInArrow(_windows(size), "id long, digest long, anchor long, hash long, start int"), "windows")
     firsts = windows.groupBy("anchor", "hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     later = windows.join(stored(firsts.drop("high"), "first_windows"), ["anchor", "hash"]).where("id > low")
-    whole = runs.where("later").select("id", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + size - 1).alias("end"))
-    return whole.union(later.select("id", "start", F.col("start") + size))
+    whole = runs.where("later").select("id", "digest", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + size - 1).alias("end"))
+    return whole.union(later.select("id", "digest", "start", F.col("start") + size))
 
 
 def _kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,11 +142,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50, id_col: str = "doc
     for every row the id column, ``n_words``, ``n_removed``, the ``removed``
     word intervals (begin, end) and ``kept_text``, the other words joined by one
     space. Null texts have no words; texts shorter than ``size`` words stay
-    whole, as do rows with a null id. Ids are bigint and tell documents apart;
-    rows repeated whole are one document. An empty table gives no rows.
+    whole, as do rows with a null id. Ids are bigint; rows
+    that share one have no smaller id among them, so they take nothing from each other. An empty table gives no rows.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).cast("binary").alias("text"))
     spans = repeated_windows(texts.where("id is not null"), size)
-    spans = spans.groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    kept = texts.join(spans, "id", "left").mapInArrow(_kept, "id long, n_words long, n_removed long, removed array<struct<begin: int, end: int>>, kept_text string")
+    spans = spans.groupBy("id", "digest").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    kept = texts.join(spans, ["id", "digest"], "left").select("id", "text", "spans").mapInArrow(_kept, "id long, n_words long, n_removed long, removed array<struct<begin: int, end: int>>, kept_text string")
     return kept.withColumnRenamed("id", id_col)

@@ -172,6 +172,20 @@ def test_repeated_passages_match_brute_force(odd_docs, texts, size):
     assert all(sum(span.end - span.begin for span in row.removed) == row.n_removed for row in found)
 
 
+def test_repeated_passages_of_rows_that_share_an_id(spark):
+    passage = [f"w{i}" for i in range(12)]
+    rows = [(1, " ".join(passage)), (2, " ".join(["x", *passage])), (2, " ".join([*passage[:8], "y", "z"])), (2, "short"), (None, " ".join(passage))]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 5).collect()
+    assert Counter((row.doc_id, row.kept_text) for row in found) == Counter([(1, " ".join(passage)), (2, "x"), (2, "y z"), (2, "short"), (None, " ".join(passage))])
+
+
+def test_embeddings_with_null_and_repeated_ids(spark):
+    rows = [(None, [1.0, 0.0], 1), (5, [1.0, 0.01], 1), (5, [1.0, 0.02], 1), (None, [0.0, 1.0], 1), (None, [0.0, 1.0], 1), (7, None, 1), (None, None, 1)]
+    found = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    expected = [(None, 2, 5, False), (5, 2, 5, True), (5, 2, 5, True), (None, 1, None, True), (None, 1, None, True), (7, 0, 7, True), (None, 0, None, True)]
+    assert Counter(map(tuple, found)) == Counter(expected)
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     for operator in (exact_duplicates, simhash_groups, remove_repeated_lines, remove_repeated_passages):

@@ -184,7 +184,7 @@ def test_shards_hold_equally_many_rows_and_prune(spark, odd_docs, tmp_path):
     sizes = {len(x) for x in slots.values()}
     assert len(rows) == odd_docs.count() and sorted(slots) == list(range(16)) and max(sizes) - min(sizes) <= 1
     assert all(sorted(x) == list(range(len(x))) for x in slots.values())
-    write_shards(odd_docs, shards, str(tmp_path / "shards"))
+    write_shards(odd_docs, ["source", "lang", "n_chars"], str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert written.count() == len(rows)
     per_source = written.groupBy("source").agg(F.countDistinct("shard").alias("n")).agg(F.avg("n")).first()[0]
@@ -223,6 +223,24 @@ def test_pipeline_keeps_rows_with_null_and_repeated_ids(spark, odd_docs, odd_dir
         assert all(n <= after[key] <= 2 * n for key, n in before.items()) and abs(after.total() - 1.5 * before.total()) <= 0.5
 
 
+def test_written_shards_hold_every_row_once(spark, tmp_path):
+    # Made-up rows: null and repeated ids, and a column that is called like one of the layout's.
+    rows = [(None, "a", 5), (1, "b", 6), (1, "c", 7), (1, "c", 7)]
+    write_shards(spark.createDataFrame(rows, "doc_id long, text string, slot int"), ["text"], str(tmp_path / "shards"), 2)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(map(str, written.select("doc_id", "text", "shard", "slot").collect())) == sorted(map(str, (Row(doc_id=key, text=text, shard=i // 2, slot=i % 2) for i, (key, text, _) in enumerate(rows))))
+
+
+def test_pipeline_keeps_columns_with_any_name(spark, odd_dir):
+    text = " ".join(f"word{i}" for i in range(40))
+    names = ["score", "lang_pred", "copies", "_row", "row", "doc", "size", "key"]
+    docs = spark.createDataFrame([(1, text, "en", "s", 9, *range(8)), (2, "other " + text[::-1], None, "s", 9, *range(8))], "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{name} int" for name in names))
+    for stage in (corpus_pipeline.keep_identified, corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_of_similar, corpus_pipeline.mix):
+        columns = docs.columns
+        docs = stage(spark, docs, odd_dir)
+        assert docs.columns == columns and {tuple(row) for row in docs.select(names).collect()} == {tuple(range(8))}, stage.__name__
+
+
 def test_pipeline_stages_pass_documents_on(spark, odd_docs):
     docs, columns = odd_docs, odd_docs.columns
     for name, stage in corpus_pipeline.STAGES:
