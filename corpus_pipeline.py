@@ -20,8 +20,11 @@ from payrisk.llm.simhash_dedup import simhash_groups
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, which tells rows apart where ids are null or repeated. Stored, as numbers given again may differ."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered", compression="zstd")
+    """(row, doc): every document, whole, behind a number that tells it apart where ids are null or repeated.
+
+    Stored, as numbers given again may differ.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered", compression="zstd")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +40,9 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     profiles = learn_profiles(docs)
     if not profiles.languages:
         return docs.where(has_letter("text"))
-    found = identify_language(docs, profiles).where("score > 0")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = identify_language(docs.select(F.struct("*").alias("doc"), "text"), profiles).where("score > 0")
+    lang = F.coalesce("doc.lang", "lang_pred").alias("lang")
+    return found.select(*[lang if name == "lang" else F.col("doc")[name].alias(name) for name in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,17 +54,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id, null last."""
     rows = numbered(docs)
-    groups = simhash_groups(rows, id_col="_row").join(rows.select("_row", "doc_id"), "_row")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = groups.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    groups = simhash_groups(rows.select("row", "doc.text"), id_col="row").join(rows.select("row", "doc.doc_id"), "row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = groups.groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and select documents so that the sources reach their target weights."""
     rows = numbered(docs)
-    copies = mix_sources(rows, weights=queries.quality_weights(spark, data_dir), row_col="_row").where("copies > 0").select("_row", "copies")
-    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    known = rows.select("row", "doc.doc_id", "doc.text", "doc.source")
+    copies = mix_sources(known, weights=queries.quality_weights(spark, data_dir), row_col="row").where("copies > 0").select("row", "copies")
+    return rows.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
