@@ -9,7 +9,7 @@ all probabilities of a model.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.operators.running import running_totals, stored
@@ -130,3 +130,17 @@ def best_by(metrics: DataFrame, metric: str, order: list[str], group: str = "mod
     position = F.array_position(F.array(*[F.lit(m) for m in order]), F.col(group))
     position = F.when(position == 0, F.lit(len(order) + 1)).otherwise(position)
     return metrics.orderBy(F.desc(metric), position, F.col(group)).limit(1).select(group, metric)
+
+
+def calibration(scores: DataFrame, bands: int = 10, group: str = "model_name") -> DataFrame:
+    """Predicted against observed positives in equal ``bands`` of probability, and the group's Brier score.
+
+    The lower edge belongs to a band. Edges are compared as the doubles that their decimals stand for,
+    so 0.3 is in the band from 0.3 on. Sums per band are all that is shuffled.
+    """
+    p, y = F.col("probability"), F.col("label")
+    band = F.size(F.filter(F.array(*[F.lit(i / bands) for i in range(1, bands)]), lambda edge: edge <= p))
+    sums = scores.groupBy(group, band.alias("band")).agg(F.count("*").alias("rows"), F.sum(p).alias("_p"), F.sum(y).alias("_y"), F.sum((p - y) * (p - y)).alias("_error"))
+    whole = Window.partitionBy(group)
+    brier = F.sum("_error").over(whole) / F.sum("rows").over(whole)
+    return sums.select(group, "band", "rows", (F.col("_p") / F.col("rows")).alias("mean_probability"), (F.col("_y") / F.col("rows")).alias("high_risk_share"), brier.alias("brier_score"))

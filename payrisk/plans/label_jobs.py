@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -147,3 +149,28 @@ def label_changes(clean_df: DataFrame, snapshots: tuple[str, ...] = LABEL_SNAPSH
 def label_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the proxy risk label changes from month to month."""
     return label_changes(clean_once(spark, data_dir, RFM_INPUTS))
+
+
+def active_customers(clean_df: DataFrame, day: str, days: int = 30) -> DataFrame:
+    """Customers with a transaction in the ``days`` from ``day`` on, each with ``active`` 1."""
+    begin, time = F.lit(day).cast("timestamp_ntz"), F.col("TransactionStartTime")
+    return clean_df.where((time >= begin) & (time < begin + F.make_dt_interval(F.lit(days)))).select("CustomerId", F.lit(1).alias("active")).distinct()
+
+
+def outcomes(clean_df: DataFrame, snapshots: tuple[str, ...], days: int = 30) -> DataFrame:
+    """Of the customers labelled high or low risk at each snapshot, how many had no transaction in the ``days`` after it.
+
+    Labels are worked out from the transactions before the snapshot only.
+    """
+    found = []
+    for day in snapshots:
+        labels = labeling.proxy_labels_fixed_centres(before_cutoff(clean_df, day)).select("CustomerId", "is_high_risk")
+        labels = labels.join(active_customers(clean_df, day, days), "CustomerId", "left")
+        counts = labels.groupBy("is_high_risk").agg(F.count("*").alias("customers"), F.count_if(F.col("active").isNull()).alias("inactive_customers"))
+        found.append(counts.select(F.lit(day).cast("date").alias("snapshot"), "*", (F.col("inactive_customers") / F.col("customers")).alias("inactive_share")))
+    return reduce(DataFrame.unionAll, found)
+
+
+def label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers labelled high risk go on to be inactive more often than the others."""
+    return outcomes(clean_once(spark, data_dir, RFM_INPUTS), LABEL_SNAPSHOTS[:3])

@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,3 +228,31 @@ def test_only_high_risk_requests_have_reasons(spark, odd_dir):
     assert reasons["request_id"].isin(high).all() and (reasons["contribution"] > 0).all()
     assert not reasons.duplicated(["request_id", "feature"]).any()
     assert (reasons.groupby("request_id")["reason_rank"].max() == reasons.groupby("request_id").size()).all()
+
+
+def test_inactive_customers_by_label(spark, odd_dir):
+    clean, expected = helpers.clean_frame(odd_dir), {}
+    for day in label_jobs.LABEL_SNAPSHOTS[:3]:
+        begin = pd.Timestamp(day)
+        time = clean["TransactionStartTime"]
+        active = set(clean.loc[(time >= begin) & (time < begin + pd.Timedelta(days=30)), "CustomerId"].dropna())
+        for label, group in labelled_customers(clean[time < begin]).groupby("is_high_risk"):
+            expected[day, label] = (len(group), len(set(group.index) - active))
+    rows = label_jobs.label_outcomes(spark, odd_dir).collect()
+    assert {(str(row.snapshot), row.is_high_risk): (row.customers, row.inactive_customers) for row in rows} == expected
+    assert all(row.inactive_share == row.inactive_customers / row.customers for row in rows)
+
+
+def test_days_of_the_scoring_service(spark, odd_dir):
+    scored = scoring_jobs.score_requests(spark, odd_dir).toPandas().set_index("request_id")
+    log = pq.read_table(f"{odd_dir}/scoring_requests.parquet").to_pandas()
+    log["first"] = log["received_at"] == log.groupby("request_id")["received_at"].transform("min")
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    report = {str(row.day): row for row in scoring_jobs.daily_scoring_report(session, odd_dir).collect()}
+    assert len(report) == log["received_at"].dt.date.nunique()
+    for day, own in log.groupby(log["received_at"].dt.date):
+        row, firsts = report[str(day)], own[own["first"]]
+        valid = scored.loc[[key for key in firsts["request_id"] if key in scored.index]]
+        assert (row.requests, row.retries, row.rejected, row.scored, row.high_risk) == (len(own), len(own) - len(firsts), len(firsts) - len(valid), len(valid), (valid["prediction"] == 1).sum())
+        assert row.mean_risk_probability == (pytest.approx(valid["risk_probability"].mean()) if len(valid) else None)
