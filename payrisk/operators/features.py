@@ -91,10 +91,13 @@ def fit_woe(df: DataFrame, cols: list[str] = WOE_COLUMNS, label_col: str = "is_h
         "feature", "category", (F.col("rows") - F.col("positives") + 0.5).alias("good"), (F.col("positives") + 0.5).alias("bad")
     )
     counts = stored(counts, "category_counts")
-    totals = counts.groupBy("feature").agg(F.sum("good").alias("_good"), F.sum("bad").alias("_bad"), F.count("*").alias("_n"))
-    woe = F.ln((F.col("good") / F.col("_good")) / (F.col("bad") / F.col("_bad")))
-    fitted = counts.join(totals, "feature").select("feature", "category", "good", "bad", F.when(F.col("_n") == 1, 0.0).otherwise(woe).alias("woe"))
-    return stored(fitted, "weight_of_evidence")
+    # One row for each of ``cols``, so the shares are constants and the result stays as small as the stored counts.
+    totals = counts.groupBy("feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"), F.count("*").alias("n")).collect()
+    woe = F.lit(0.0)
+    for row in totals:
+        own = F.ln((F.col("good") / row.good) / (F.col("bad") / row.bad)) if row.n > 1 else F.lit(0.0)
+        woe = F.when(F.col("feature") == row.feature, own).otherwise(woe)
+    return counts.withColumn("woe", woe)
 
 
 def attach_woe(df: DataFrame, woe: DataFrame, cols: list[str] = WOE_COLUMNS) -> DataFrame:
