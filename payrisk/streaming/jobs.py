@@ -138,8 +138,8 @@ def score_requests(source: DataFrame, card: Scorecard, out_dir: str, available_n
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         ids = df.where("new_id is not null").select(F.col("new_id").alias("request_id"))
-        first = earliest(df.where("request is not null").select("request.*")).join(ids, "request_id", "left_semi").persist()
-        c = checked(first, card.feature_names)
+        first = earliest(df.where("request is not null").select("request.*")).join(ids, "request_id", "left_semi")
+        c = checked(first, card.feature_names).persist()
         inputs = {n: F.col("values")[i] for i, n in enumerate(card.feature_names)}
         valid = c.where("reason is null")
         p = card.probability(inputs)
@@ -149,7 +149,7 @@ def score_requests(source: DataFrame, card: Scorecard, out_dir: str, available_n
         write_partition(responses, f"{out_dir}/responses", batch_id)
         rejects = c.where("reason is not null").select("request_id", "received_at", "reason", "body")
         write_partition(rejects, f"{out_dir}/rejects", batch_id)
-        first.unpersist()
+        c.unpersist()
         df.unpersist()
 
     return run(both, f"{out_dir}/checkpoint", batch, available_now)
