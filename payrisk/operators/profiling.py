@@ -26,7 +26,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from payrisk.operators.quantiles import column_counts, exact_quantiles, numeric_value
+from payrisk.operators.quantiles import column_counts, exact_quantiles, numeric_value, sketched_quantiles
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 QUARTILES = [0.25, 0.5, 0.75]
@@ -195,17 +195,17 @@ def class_distribution(df: DataFrame, label_col: str) -> DataFrame:
     )
 
 
-def moments(df: DataFrame, cols: list[str]) -> dict[str, dict[str, float | None]]:
-    """count, mean, sample std, min, max and population skewness in one pass."""
+def moments(df: DataFrame, cols: list[str], quantiles: bool = False) -> dict[str, dict]:
+    """count, mean, sample std, min, max, population skewness and, if asked for, approximate quantiles in one pass."""
     aggs = []
     for c in cols:
         v = numeric_value(df, c)
-        aggs += [F.count(v), F.avg(v), F.stddev_samp(v), F.min(v), F.max(v), F.skewness(v)]
+        aggs += [F.count(v), F.avg(v), F.stddev_samp(v), F.min(v), F.max(v), F.skewness(v), sketched_quantiles(v) if quantiles else F.lit(None)]
     row = df.agg(*aggs).first()
     out = {}
     for i, c in enumerate(cols):
-        n, mean, std, lo, hi, g = row[6 * i : 6 * i + 6]
-        out[c] = {"count": int(n), "mean": mean, "std": std if n >= 2 else None, "min": lo, "max": hi, "g": g}
+        n, mean, std, lo, hi, g, sketch = row[7 * i : 7 * i + 7]
+        out[c] = {"count": int(n), "mean": mean, "std": std if n >= 2 else None, "min": lo, "max": hi, "g": g, "quantiles": sketch}
     return out
 
 
@@ -222,8 +222,8 @@ def corrected_skew(n: int, g: float | None, lo, hi) -> float | None:
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> list[dict]:
     """count, mean, std, min, quartiles and max of each numeric column."""
-    m = moments(df, cols)
-    stats = {c: (m[c]["count"], m[c]["min"], m[c]["max"]) for c in cols}
+    m = moments(df, cols, quantiles=True)
+    stats = {c: (m[c]["count"], m[c]["min"], m[c]["max"], m[c]["quantiles"]) for c in cols}
     q = exact_quantiles(df, cols, QUARTILES, stats)
     rows = []
     for c in cols:

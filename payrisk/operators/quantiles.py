@@ -2,13 +2,13 @@
 
 ``exact_quantiles`` returns linearly interpolated quantiles (position
 ``p * (n - 1)`` of the sorted non-null values, as numpy's default method) and
-``order_statistics`` the values at given 0-based ranks. Both refine a
-histogram: each pass scans the columns once, counts the rows of ``buckets``
-equal-width buckets inside the current interval of every open target, and
-keeps the one bucket that holds the target rank. Only ``buckets`` rows per
-target reach the driver, whatever the data size. Each pass parts at least the
-smallest from the largest value of an interval, so the answer is exact however
-close together values lie.
+``order_statistics`` the values at given 0-based ranks. The scan that counts a
+column also sketches its distribution, which tells about where each rank lies.
+The next scan counts rows exactly: in ``buckets`` equal-width buckets within
+these brackets, and in one cell for each gap between them. The cell that holds
+the rank is refined until it has a single value; mostly that takes no or one
+more scan, also for values with a heavy tail. A sketch that is off costs a scan, never
+a wrong result. Only the cells' counts reach the driver, whatever the data size.
 """
 
 from __future__ import annotations
@@ -20,14 +20,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
+SKETCH_SIZE = 2048
+"""Accuracy of the quantile sketch: a rank is off by about 0.15% of the rows."""
+STEPS = 500
+"""Steps of the quantiles read from a sketch; a bracket reaches two steps beyond its rank."""
 
+ColumnStats = tuple[int, float | None, float | None, list[float] | None]
+"""Non-null count, smallest and largest value, and approximate quantiles in ``STEPS`` even steps."""
 
-@dataclass
+
+@dataclass(frozen=True)
 class _Interval:
+    """Values from ``lo`` to ``hi`` that hold a wanted rank, with ``below`` values before them."""
+
     column: str
     lo: float
     hi: float
     below: int
+    brackets: tuple[tuple[float, float], ...]
 
 
 def numeric_value(df: DataFrame, c: str) -> Column:
@@ -36,77 +46,99 @@ def numeric_value(df: DataFrame, c: str) -> Column:
     return F.when(~F.isnan(x), x)
 
 
-def column_counts(df: DataFrame, cols: list[str]) -> dict[str, tuple[int, float | None, float | None]]:
-    """``{col: (non-null count, min, max)}`` in one pass."""
+def sketched_quantiles(value: Column) -> Column:
+    """Aggregate: approximate quantiles of ``value`` in ``STEPS`` even steps; null if there is no value."""
+    steps = F.array(*[F.lit(i / STEPS) for i in range(STEPS + 1)])
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(value, SKETCH_SIZE), steps))
+
+
+def column_counts(df: DataFrame, cols: list[str]) -> dict[str, ColumnStats]:
+    """Count, range and approximate quantiles of each column in one pass."""
     aggs = []
     for c in cols:
         v = numeric_value(df, c)
-        aggs += [F.count(v), F.min(v), F.max(v)]
+        aggs += [F.count(v), F.min(v), F.max(v), sketched_quantiles(v)]
     row = df.agg(*aggs).first()
-    return {c: (int(row[3 * i]), row[3 * i + 1], row[3 * i + 2]) for i, c in enumerate(cols)}
+    return {c: tuple(row[4 * i : 4 * i + 4]) for i, c in enumerate(cols)}
+
+
+def _brackets(ranks: list[int], n: int, quantiles: list[float]) -> tuple[tuple[float, float], ...]:
+    """Separate, ascending ranges of values in which the ranks should lie."""
+    out: list[tuple[float, float]] = []
+    for k in sorted(ranks):
+        at = k / max(1, n - 1) * STEPS
+        lo, hi = quantiles[max(0, math.floor(at) - 2)], quantiles[min(STEPS, math.ceil(at) + 2)]
+        if out and lo <= out[-1][1]:
+            out[-1] = (out[-1][0], max(hi, out[-1][1]))
+        else:
+            out.append((lo, hi))
+    return tuple(out)
+
+
+def _cell(v: Column, brackets: tuple[tuple[float, float], ...], buckets: int) -> Column:
+    """Ascending number of the bucket, or gap between brackets, that ``v`` lies in."""
+    cell = F.lit(float(len(brackets) * (buckets + 2)))
+    for i, (lo, hi) in reversed(list(enumerate(brackets))):
+        width = hi / buckets - lo / buckets
+        bucket = F.least(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)) if width else F.when(v > F.lit(lo), 1).otherwise(0)
+        first = float(i * (buckets + 2))
+        cell = F.when(v < F.lit(lo), F.lit(first)).when(v <= F.lit(hi), bucket + F.lit(first + 1)).otherwise(cell)
+    return cell
+
+
+def _histogram(df: DataFrame, intervals: list[_Interval], buckets: int) -> dict[_Interval, list]:
+    """Count, smallest and largest value of each interval's cells, ascending, in one scan."""
+    entries = []
+    for i, iv in enumerate(intervals):
+        v = numeric_value(df, iv.column)
+        inside = (v >= F.lit(iv.lo)) & (v <= F.lit(iv.hi))
+        entries.append(F.when(inside, F.struct(F.lit(i).alias("i"), _cell(v, iv.brackets, buckets).alias("cell"), v.alias("v"))))
+    cells = F.filter(F.array(*entries), lambda s: s.isNotNull())
+    counts = (
+        df.select(F.explode(cells).alias("s"))
+        .groupBy("s.i", "s.cell")
+        .agg(F.count("*").alias("n"), F.min("s.v").alias("lo"), F.max("s.v").alias("hi"))
+        .collect()
+    )
+    out: dict[_Interval, list] = {iv: [] for iv in intervals}
+    for row in sorted(counts, key=lambda row: row.cell):
+        out[intervals[row.i]].append(row)
+    return out
 
 
 def order_statistics(
     df: DataFrame,
     ranks: dict[str, list[int]],
-    stats: dict[str, tuple[int, float | None, float | None]] | None = None,
+    stats: dict[str, ColumnStats] | None = None,
     buckets: int = BUCKETS,
 ) -> dict[tuple[str, int], float]:
     """Value of rank ``k`` (0-based, ascending) among the non-null values of each column."""
-    cols = list(ranks)
-    stats = stats or column_counts(df, cols)
+    stats = stats or column_counts(df, list(ranks))
     answer: dict[tuple[str, int], float] = {}
     open_targets: dict[tuple[str, int], _Interval] = {}
     for c, ks in ranks.items():
-        n, lo, hi = stats[c]
+        n, lo, hi, quantiles = stats[c]
         for k in ks:
             if not 0 <= k < n:
                 raise ValueError(f"rank {k} outside 0..{n - 1} for {c}")
             if lo == hi:
                 answer[(c, k)] = float(lo)
             else:
-                open_targets[(c, k)] = _Interval(c, float(lo), float(hi), 0)
-    # Relevant values of a wide table: project the columns once per pass.
+                brackets = _brackets(ks, n, quantiles) if quantiles else ((float(lo), float(hi)),)
+                open_targets[(c, k)] = _Interval(c, float(lo), float(hi), 0, brackets)
     while open_targets:
-        intervals: list[_Interval] = []
-        index: dict[tuple, int] = {}
-        for iv in open_targets.values():
-            key = (iv.column, iv.lo, iv.hi, iv.below)
-            if key not in index:
-                index[key] = len(intervals)
-                intervals.append(iv)
-        entries = []
-        for i, iv in enumerate(intervals):
-            v = numeric_value(df, iv.column)
-            inside = (v >= F.lit(iv.lo)) & (v <= F.lit(iv.hi))
-            width = iv.hi / buckets - iv.lo / buckets
-            split = F.least(F.floor((v - F.lit(iv.lo)) / F.lit(width)), F.lit(buckets - 1)) if width else F.when(v > F.lit(iv.lo), 1).otherwise(0)
-            key = split.cast("double")
-            entries.append(F.when(inside, F.struct(F.lit(i).alias("i"), key.alias("key"), v.alias("v"))))
-        cells = F.filter(F.array(*entries), lambda s: s.isNotNull())
-        hist = (
-            df.select(F.explode(cells).alias("s"))
-            .groupBy(F.col("s.i").alias("i"), F.col("s.key").alias("key"))
-            .agg(F.count("*").alias("n"), F.min("s.v").alias("lo"), F.max("s.v").alias("hi"))
-            .collect()
-        )
-        per_interval: dict[int, list] = {}
-        for r in hist:
-            per_interval.setdefault(r["i"], []).append(r)
-        for rows in per_interval.values():
-            rows.sort(key=lambda r: r["key"])
+        cells = _histogram(df, list(dict.fromkeys(open_targets.values())), buckets)
         still_open: dict[tuple[str, int], _Interval] = {}
         for (c, k), iv in open_targets.items():
-            i = index[(iv.column, iv.lo, iv.hi, iv.below)]
             seen = iv.below
-            for r in per_interval.get(i, []):
-                if seen + r["n"] > k:
-                    if r["lo"] == r["hi"]:
-                        answer[(c, k)] = float(r["lo"])
+            for cell in cells[iv]:
+                if seen + cell.n > k:
+                    if cell.lo == cell.hi:
+                        answer[(c, k)] = float(cell.lo)
                     else:
-                        still_open[(c, k)] = _Interval(c, float(r["lo"]), float(r["hi"]), seen)
+                        still_open[(c, k)] = _Interval(c, cell.lo, cell.hi, seen, ((cell.lo, cell.hi),))
                     break
-                seen += r["n"]
+                seen += cell.n
             else:
                 raise RuntimeError(f"rank {k} of {c} not found; the input changed between passes")
         open_targets = still_open
@@ -129,7 +161,7 @@ def exact_quantiles(
     df: DataFrame,
     cols: list[str],
     probs: list[float],
-    stats: dict[str, tuple[int, float | None, float | None]] | None = None,
+    stats: dict[str, ColumnStats] | None = None,
 ) -> dict[str, dict[float, float | None]]:
     """``{col: {p: quantile}}`` with linear interpolation; None for an empty column."""
     stats = stats or column_counts(df, cols)

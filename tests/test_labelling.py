@@ -8,10 +8,12 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from payrisk.operators import drift, features as fx, metrics, models, splitting
-from payrisk.operators.clustering import kmeans_restarts
+from payrisk.operators import drift, features as fx, metrics, models, quantiles, splitting
+from payrisk.operators.clustering import kmeans_restarts, weighted_seeds
 from payrisk.operators.quantiles import order_statistics
 from payrisk.operators.scorecards import Scorecard
 from payrisk.plans import evaluation_jobs, feature_jobs, label_jobs, profile_jobs, scoring_jobs
@@ -104,6 +106,22 @@ def test_order_statistics_of_near_and_tied_values(spark):
     assert [order_statistics(df, {"x": ranks}, buckets=8)[("x", k)] for k in ranks] == np.sort(values)[ranks].tolist()
 
 
+def test_sketch_saves_scans_and_is_never_trusted(spark, monkeypatch):
+    values = np.floor(np.random.default_rng(6).lognormal(7, 4, 20000))
+    df = spark.createDataFrame(pd.DataFrame({"x": values})).repartition(4)
+    ranks, scans, scan = [4999, 5000, 9999, 10000, 14999], [], quantiles._histogram
+    monkeypatch.setattr(quantiles, "_histogram", lambda *args: scans.append(1) or scan(*args))
+    n, low, high, sketch = quantiles.column_counts(df, ["x"])["x"]
+    wrong = [[high] * len(sketch), [low] * len(sketch), sketch[250:] + [high] * 250]
+    used = []
+    for approximate in [sketch, None, *wrong]:
+        found = order_statistics(df, {"x": ranks}, {"x": (n, low, high, approximate)})
+        assert [found["x", k] for k in ranks] == np.sort(values)[ranks].tolist()
+        used.append(len(scans))
+        scans.clear()
+    assert used[0] < used[1]
+
+
 def test_split_ranks_tied_units_by_id(spark, monkeypatch):
     monkeypatch.setattr(splitting, "unit_key", lambda id_col, seed: F.lit(0.5))
     units = spark.createDataFrame([(f"u{i:03}", i % 2) for i in range(100)], "uid string, y int")
@@ -137,6 +155,35 @@ def test_restarted_clusters_are_numbered_by_their_first_coordinate(spark):
     assert {(int(row.x // 10), row.Cluster) for row in found.collect()} == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_restarts_cost_no_more_than_other_kmeans(spark, mid_dir):
+    points = label_jobs.rfm_standardized(spark, mid_dir).checkpoint()
+    names = ["Recency_z", "Frequency_z", "Monetary_z"]
+    found, cost = kmeans_restarts(points, names)
+    table = found.toPandas()
+    own = table.groupby("Cluster")[names].transform("mean")
+    assert cost == pytest.approx(((table[names] - own) ** 2).to_numpy().sum(), rel=1e-3)
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(points)
+    assert cost <= 1.001 * min(KMeans(k=3, seed=seed).fit(vectors).summary.trainingCost for seed in range(4))
+    again, same = kmeans_restarts(points.repartition(3), names)
+    assert same == pytest.approx(cost) and again.exceptAll(found).isEmpty()
+
+
+def test_starting_centres_are_drawn_by_squared_distance(spark):
+    points = spark.createDataFrame([(0, 0.0), (1, 1.0), (2, 3.0)], "id long, x double")
+    drawn = [[c[0] for c in start] for start in weighted_seeds(points, ["x"], 2, list(range(120)))]
+    first = [start[0] for start in drawn]
+    assert all(20 < first.count(x) < 60 for x in (0.0, 1.0, 3.0))
+    after_zero = [b for a, b in drawn if a == 0.0]
+    assert after_zero.count(3.0) > 0.75 * len(after_zero)  # 9 of 10 expected
+
+
+def test_restarts_with_few_or_missing_points(spark):
+    points = spark.createDataFrame([(1.0, 2.0), (1.0, 2.0), (None, 1.0), (5.0, float("nan"))], "x double, y double")
+    found, cost = kmeans_restarts(points, ["x", "y"], seeds=[1, 2])
+    assert sorted((row.x or 0, row.Cluster) for row in found.collect()) == [(0, None), (1.0, 0), (1.0, 0), (5.0, None)] and cost == 0
+    assert kmeans_restarts(points.limit(0), ["x", "y"])[0].count() == 0
+
+
 def test_numbers_in_exports_are_plain_decimals(spark):
     # Made-up export lines; only the amount differs.
     line = "t{},b,a,s,c,UGX,256,p,q,cat,ch,{},5,2023-02-01T00:00:00Z,2,0"
