@@ -56,7 +56,7 @@ class FeatureState:
     def raw_inputs(self, df: DataFrame) -> DataFrame:
         """The 16 unscaled inputs beside the original columns."""
         x = df.withColumns(fx.date_parts())
-        return fx.attach_woe(fx.attach_customer_stats(x, self.customer_stats), self.woe)
+        return fx.attach_woe(fx.attach_customer_stats(x, self.customer_stats, row_id="TransactionId"), self.woe)
 
     def filled_inputs(self, df: DataFrame) -> DataFrame:
         """The 17 unscaled inputs under their emitted names, medians and mode filled in, beside the original columns."""

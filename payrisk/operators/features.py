@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.operators.joins import join_spread
 from payrisk.operators.running import stored
 
 DATE_PARTS = ["TransactionHour", "TransactionDay", "TransactionMonth", "TransactionYear"]
@@ -49,9 +50,12 @@ def customer_stats(df: DataFrame, customer_col: str = "CustomerId", amount_col:
     )
 
 
-def attach_customer_stats(df: DataFrame, stats: DataFrame, customer_col: str = "CustomerId") -> DataFrame:
-    """Each row with its customer's four statistics; unknown or null customers get 0."""
-    joined = df.join(stats, customer_col, "left")
+def attach_customer_stats(df: DataFrame, stats: DataFrame, customer_col: str = "CustomerId", row_id: str | None = None) -> DataFrame:
+    """Each row with its customer's four statistics; unknown or null customers get 0.
+
+    With ``row_id``, a column that tells rows apart, the rows of a very active customer are spread over tasks.
+    """
+    joined = join_spread(df, stats, customer_col, "TransactionCount", row_id) if row_id else df.join(stats, customer_col, "left")
     return joined.withColumns(
         {
             c: F.coalesce(F.col(c), F.lit(0).cast("bigint" if c == "TransactionCount" else "double"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.operators.clustering import kmeans_restarts, lloyd_fixed_centres
+from payrisk.operators.joins import join_spread
 from payrisk.operators.rfm import RFM_COLUMNS, rfm
 from payrisk.operators.scaling import fit_standard_scale, standard_scale
 
@@ -79,7 +80,7 @@ def proxy_labels_fixed_centres(clean: DataFrame) -> DataFrame:
 def attach_label(clean: DataFrame, labels: DataFrame, customer_col: str = "CustomerId") -> DataFrame:
     """Copy each customer's label onto their transactions; keeps every row.
 
-    The customer table grows with the data, so no broadcast is forced; adaptive
-    execution picks the join and splits a hot customer's partition.
+    ``labels`` is a stored customer table with ``Frequency``, which tells whose
+    transactions have to be spread over tasks.
     """
-    return clean.join(labels.select(customer_col, "is_high_risk"), customer_col, "left")
+    return join_spread(clean, labels.select(customer_col, "is_high_risk", "Frequency"), customer_col, "Frequency", "TransactionId").drop("Frequency")

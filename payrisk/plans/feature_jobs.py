@@ -34,7 +34,7 @@ WOE_INPUTS = RFM_INPUTS + fx.WOE_COLUMNS
 
 def labelled(clean_df: DataFrame) -> DataFrame:
     """Clean transactions with the fixed-centre proxy label of their customer."""
-    labels = stored(labeling.proxy_labels_fixed_centres(clean_df).select("CustomerId", "is_high_risk"), "labels")
+    labels = stored(labeling.proxy_labels_fixed_centres(clean_df).select("CustomerId", "is_high_risk", "Frequency"), "labels")
     return labeling.attach_label(clean_df, labels)
 
 
@@ -52,7 +52,7 @@ def attach_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean transaction with its customer's statistics fitted before the cutoff."""
     c = clean_once(spark, data_dir, RFM_INPUTS)
     stats = stored(fx.customer_stats(before_cutoff(c)), "customer_stats")
-    out = fx.attach_customer_stats(c.select("TransactionId", "CustomerId"), stats)
+    out = fx.attach_customer_stats(c.select("TransactionId", "CustomerId"), stats, row_id="TransactionId")
     return out.select("TransactionId", "CustomerId", *fx.STAT_COLUMNS)
 
 

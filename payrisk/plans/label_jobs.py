@@ -94,7 +94,7 @@ def proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean transaction with its customer's fixed-centre label."""
     c = clean_once(spark, data_dir, RFM_INPUTS)
-    labels = labeling.proxy_labels_fixed_centres(c)
+    labels = stored(labeling.proxy_labels_fixed_centres(c).select("CustomerId", "is_high_risk", "Frequency"), "labels")
     return labeling.attach_label(c, labels).select("TransactionId", "CustomerId", "is_high_risk")
 
 

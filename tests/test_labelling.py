@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from payrisk.operators import drift, features as fx, metrics, models, quantiles, splitting
 from payrisk.operators.clustering import kmeans_restarts, weighted_seeds
+from payrisk.operators.joins import join_spread
 from payrisk.operators.quantiles import order_statistics
 from payrisk.operators.scorecards import Scorecard
 from payrisk.plans import evaluation_jobs, feature_jobs, label_jobs, profile_jobs, scoring_jobs
@@ -81,6 +82,20 @@ def test_date_parts_and_customer_statistics(spark):
     assert sorted((row.CustomerId or 0, row.TransactionCount, row.StdTransactionAmount) for row in joined) == [(0, 0, 0.0), (1, 3, 100.0), (3, 0, 0.0)]
 
 
+def test_hot_and_null_customers_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    for key, value in {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "20"}.items():
+        session.conf.set(key, value)
+    customer = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.concat(F.lit("c"), F.col("id") % 500))
+    rows = session.range(30_000).select("id", customer.alias("customer"))
+    lookup = rows.where("customer is not null and customer <> 'c1'").groupBy("customer").agg(F.count("*").alias("n")).checkpoint()
+    joined = join_spread(rows, lookup, "customer", "n", "id")
+    assert joined.exceptAll(rows.join(lookup, "customer", "left")).isEmpty() and joined.count() == 30_000
+    largest = lambda df: df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max("n")).agg(F.max("count")).first()[0]
+    assert largest(joined) < 6_000 < 10_000 <= largest(rows.join(lookup, "customer", "left"))
+    assert join_spread(rows, lookup.limit(0), "customer", "n", "id").count() == 30_000
+
+
 def test_weight_of_evidence_of_null_and_unseen_categories(spark):
     rows = [("a", 0)] * 3 + [("a", 1), ("b", 1), ("b", 1), (None, 0)]
     woe = fx.fit_woe(spark.createDataFrame(rows, "c string, is_high_risk int"), ["c"])
