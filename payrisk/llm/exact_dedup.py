@@ -2,7 +2,8 @@
 
 Texts are equal when identical without white space. Every task first merges
 the equal texts of each batch it reads and writes one index entry for each
-distinct text, with the text itself, to the shared folder. A directory over the
+distinct text, with the text itself, to the shared folder. Texts with very many
+entries are merged in several tasks first. A directory over the
 leading bits of the texts' hash splits into buckets: it doubles, which splits
 the overfull ones, until buckets are small or hold a single hash. Each bucket,
 a range of hashes, goes to one owner task, which chains the entries of a hash
@@ -26,6 +27,9 @@ from payrisk.llm.common import partitions, stored
 SPACES = b" \t\n\x0b\x0c\r"
 ENTRIES = "row long, id long, points long, sha256 string, entry long, hash long, content binary, rows long, best_row long, best_id long, best_points long"
 OWNED = "entry long, keep_row long, keep_id long, group_size long"
+MERGED = "entry long, first long, hash long, content binary, rows long, best_row long, best_id long, best_points long"
+COPIES = 1000
+"""Entries of one hash that go to its owner as they are; more are merged in several tasks first."""
 DEEPEST = 6
 """How often the directory doubles beyond the depth at which even buckets would do."""
 
@@ -61,28 +65,65 @@ def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(out, schema)
 
 
-def _chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the entries of equal texts. Rows come sorted by hash; only one hash's distinct texts are held."""
-    schema = pa.schema({"entry": pa.int64(), "keep_row": pa.int64(), "keep_id": pa.int64(), "group_size": pa.int64()})
-
-    def owned(chain: dict[bytes, dict]) -> list[dict]:
-        return [{"entry": entry, "keep_row": x["best"][2], "keep_id": x["best"][1], "group_size": x["rows"]} for x in chain.values() for entry in x["entries"]]
-
+def _equal_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """Chain the entries of equal texts. Rows come sorted by hash; only one hash's distinct texts are held."""
     current, chain = None, {}
     for batch in batches:
-        out = []
+        done = []
         for x in batch.to_pylist():
             if x["hash"] != current:
-                out += owned(chain)
+                done += chain.values()
                 current, chain = x["hash"], {}
             best = (x["best_points"], x["best_id"], x["best_row"])
-            same = chain.setdefault(x["content"], {"best": best, "rows": 0, "entries": []})
+            same = chain.setdefault(x["content"], {"hash": current, "content": x["content"], "best": best, "rows": 0, "entries": []})
             same["rows"] += x["rows"]
             same["entries"].append(x["entry"])
             if _better(best, same["best"]):
                 same["best"] = best
+        yield done
+    yield list(chain.values())
+
+
+def _chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each entry, which row stays of all equal texts, and how many there are."""
+    schema = pa.schema({"entry": pa.int64(), "keep_row": pa.int64(), "keep_id": pa.int64(), "group_size": pa.int64()})
+    for texts in _equal_texts(batches):
+        out = [{"entry": entry, "keep_row": x["best"][2], "keep_id": x["best"][1], "group_size": x["rows"]} for x in texts for entry in x["entries"]]
         yield pa.RecordBatch.from_pylist(out, schema)
-    yield pa.RecordBatch.from_pylist(owned(chain), schema)
+
+
+def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each entry the first one with an equal text in this task, which alone carries the text and what is known of its copies."""
+    schema = pa.schema({"entry": pa.int64(), "first": pa.int64(), "hash": pa.int64(), "content": pa.binary(), "rows": pa.int64(), "best_row": pa.int64(), "best_id": pa.int64(), "best_points": pa.int64()})
+    for texts in _equal_texts(batches):
+        out = []
+        for x in texts:
+            first, (points, key, row) = x["entries"][0], x["best"]
+            out.append({"entry": first, "first": first, "hash": x["hash"], "content": x["content"], "rows": x["rows"], "best_row": row, "best_id": key, "best_points": points})
+            out += [{"entry": entry, "first": first} for entry in x["entries"][1:]]
+        yield pa.RecordBatch.from_pylist(out, schema)
+
+
+def merge_copies(index: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Merge the entries of hashes that have over ``COPIES`` of them, each in several tasks, before one task owns them.
+
+    Returns the index with about one entry left for every ``COPIES``, and (entry, first) for the
+    merged ones, or None where no hash has so many.
+    """
+    repeated = stored(index.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") > COPIES), "repeated_texts")
+    if repeated.isEmpty():
+        return index, None
+    merged = (
+        index.join(repeated, "hash")
+        .withColumn("part", F.pmod(F.xxhash64("entry"), F.ceil(F.col("n") / COPIES)))
+        .repartition(partitions(index), "hash", "part")
+        .sortWithinPartitions("hash", "entry")
+        .select(*index.columns)
+        .mapInArrow(_merge, MERGED)
+    )
+    merged = stored(merged, "merged_texts")
+    left = index.join(repeated, "hash", "left_anti").select(*index.columns)
+    return left.union(merged.where("content is not null").select(*index.columns)), merged.where("content is null").select("entry", "first")
 
 
 def _slot(depth: int) -> F.Column:
@@ -124,20 +165,23 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Ids are bigint; other columns are ignored. An empty table gives no rows.
     """
     entries = stored(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(_entries, ENTRIES), "hash_index")
-    firsts = entries.where("content is not null")
+    index = entries.where("content is not null").select("entry", "hash", "content", "rows", "best_row", "best_id", "best_points")
+    firsts, copies = merge_copies(index)
     spark = docs.sparkSession
     depth, slots = directory(firsts, 4 * partitions(docs))
     # At most 4 * 2**DEEPEST slots for each shuffle partition, whatever the input: small enough to broadcast.
     buckets = spark.createDataFrame(slots, "slot long, bucket long")
     owned = (
-        firsts.select("entry", "hash", "content", "rows", "best_row", "best_id", "best_points")
-        .withColumn("slot", _slot(depth))
+        firsts.withColumn("slot", _slot(depth))
         .join(F.broadcast(buckets), "slot")
         .repartition(partitions(docs), "bucket")
         .sortWithinPartitions("hash", "entry")
         .drop("slot", "bucket")
         .mapInArrow(_chain, OWNED)
     )
+    if copies is not None:
+        owned = stored(owned, "owned_texts")
+        owned = owned.union(copies.join(owned.withColumnRenamed("entry", "first"), "first").select(*owned.columns))
     return (
         entries.select("row", "id", "sha256", "entry")
         .join(owned, "entry")

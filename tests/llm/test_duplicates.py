@@ -51,6 +51,20 @@ def test_exact_duplicates_split_overfull_buckets(spark, monkeypatch):
     assert exact_duplicates(docs).where("kept").count() == 340
 
 
+def test_copies_of_a_very_frequent_text_are_merged_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "COPIES", 3)
+    rows = [(i, "same  text" if i in (77, 130) else "same text" if i % 2 else f"text {i % 40}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(40)
+    index = spark.createDataFrame([(i, 5, b"ab"[i % 2 :], 1, i, i, 2) for i in range(60)], "entry long, hash long, content binary, rows long, best_row long, best_id long, best_points long")
+    left, copies = exact_dedup.merge_copies(index)
+    assert 2 <= left.count() < 30 and left.count() + copies.count() == 60 and left.agg(F.sum("rows")).first()[0] == 60
+    found = {row.doc_id: (row.keep_id, row.group_size) for row in exact_duplicates(docs).collect()}
+    groups = {}
+    for key, text in rows:
+        groups.setdefault(text.replace(" ", ""), []).append((-len(text), key))
+    assert found == {key: (min(group)[1], len(group)) for group in groups.values() for _, key in group}
+
+
 def test_colliding_hashes_are_told_apart_by_their_bytes():
     row = lambda entry, content: {"entry": entry, "hash": 1, "content": content, "rows": 1, "best_row": entry, "best_id": entry, "best_points": 1}
     batch = pa.RecordBatch.from_pylist([row(1, b"a"), row(2, b"b"), row(3, b"a")])
