@@ -48,7 +48,7 @@ def numeric_value(df: DataFrame, c: str) -> Column:
 
 def sketched_quantiles(value: Column) -> Column:
     """Aggregate: approximate quantiles of ``value`` in ``STEPS`` even steps; null if there is no value."""
-    steps = F.array(*[F.lit(i / STEPS) for i in range(STEPS + 1)])
+    steps = F.expr(f"array({', '.join(f'{i / STEPS}D' for i in range(STEPS + 1))})")
     return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(value, SKETCH_SIZE), steps))
 
 
