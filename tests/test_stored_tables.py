@@ -89,3 +89,12 @@ def test_one_saved_pipeline_scores_raw_transactions(spark, odd_dir, tmp_path):
     assert np.allclose(scored["risk_probability"], expected) and (scored["prediction"] == (expected >= 0.5)).all()
     amount = rows.agg(F.avg("Amount")).first()[0]
     assert amount and abs(scored["num__Amount"].mean()) < 1e-6
+
+
+def test_feature_table_takes_less_room_than_its_text(spark, tmp_path):
+    table = spark.range(20_000).selectExpr("cast(id as string) as TransactionId", "sqrt(id % 100) as num__Amount", "cast(id % 2 as int) as is_high_risk")
+    feature_jobs.write_table(table, f"{tmp_path}/features")
+    rows = sorted(table.collect())
+    assert sorted(feature_jobs.read_table(spark, f"{tmp_path}/features", table.columns[1:]).collect()) == rows
+    text = sum(len(",".join(map(str, row))) + 1 for row in rows)
+    assert sum(file.stat().st_size for file in (tmp_path / "features").glob("part-*")) < text / 2
