@@ -98,3 +98,11 @@ def test_feature_table_takes_less_room_than_its_text(spark, tmp_path):
     assert sorted(feature_jobs.read_table(spark, f"{tmp_path}/features", table.columns[1:]).collect()) == rows
     text = sum(len(",".join(map(str, row))) + 1 for row in rows)
     assert sum(file.stat().st_size for file in (tmp_path / "features").glob("part-*")) < text / 2
+
+
+def test_labels_are_joined_once_for_all_readers(spark, odd_dir, capsys):
+    feature_jobs.labelled(feature_jobs.clean(spark, odd_dir, feature_jobs.FEATURE_INPUTS)).explain()
+    assert "Join" in capsys.readouterr().out
+    rows, _ = feature_jobs.fit_full(spark, odd_dir)
+    rows.explain()
+    assert "Join" not in capsys.readouterr().out
