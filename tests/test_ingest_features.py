@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from payrisk.operators import splitting
+from payrisk.operators import running, splitting
 from payrisk.plans import feature_jobs as fj
 from payrisk.plans import label_jobs as lj
 from payrisk.plans import scoring_jobs as sj
 from payrisk.plans import training_jobs as tj
+from payrisk.sources import transactions as tx
 from tests import helpers
 
 
@@ -211,3 +212,11 @@ def test_score_requests_matches_python(spark, odd_dir):
         assert got[k].prediction == int(p >= 0.5)
     saved = {r.request_id: r.risk_probability for r in sj.model_save_load(spark, odd_dir).collect()}
     assert saved == {k: r.risk_probability for k, r in got.items()}
+
+
+def test_more_tasks_tell_copies_apart_in_a_larger_feed(spark, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_TASK", 20)
+    rows = spark.range(600).select(F.concat(F.lit("t"), F.col("id") % 500).alias("TransactionId"), F.lit("2023-01-09T10:00:00Z").alias("TransactionStartTime"))
+    clean = tx.clean_transactions(rows).select("TransactionId", F.spark_partition_id().alias("task")).toPandas()
+    assert sorted(clean["TransactionId"]) == sorted(f"t{i}" for i in range(500))
+    assert clean["task"].nunique() > 20 and clean.groupby("task").size().max() < 60
