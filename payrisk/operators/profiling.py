@@ -5,13 +5,14 @@ central moments) or a histogram-refined order statistic (quartiles), so the
 work per pass is one scan of the projected columns and only per-column
 results reach the driver. NaN counts as null throughout.
 
-Text-column statistics group the stacked (column, value) pairs once; a value
-shared by a third of the rows is pre-counted per partition before the shuffle.
+Text-column statistics group the values of each column; a value shared by a
+third of the rows is pre-counted per partition before the shuffle.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,15 +103,16 @@ def missing_values(df: DataFrame) -> DataFrame:
     )
 
 
-def stacked_text(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(column_name, value) for every non-null text cell."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
-    return df.select(F.inline(cells)).where(F.col("value").isNotNull())
-
-
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(column_name, value, count) of every distinct non-null value."""
-    return stacked_text(df, cols).groupBy("column_name", "value").agg(F.count("*").alias("count"))
+    """(column_name, value, count) of every distinct non-null value.
+
+    Each column is read and counted on its own, so a task holds the values of one column at a time.
+    """
+    counts = []
+    for c in cols:
+        values = df.where(F.col(c).isNotNull()).groupBy(F.col(c).cast("string").alias("value")).agg(F.count("*").alias("count"))
+        counts.append(values.select(F.lit(c).alias("column_name"), "value", "count"))
+    return reduce(DataFrame.unionAll, counts)
 
 
 def describe_categorical(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from payrisk.operators.profiling import value_counts
 from payrisk.plans import profile_jobs as pj
 from tests.oracle import assert_same
 
@@ -129,3 +130,13 @@ def test_density_curve_matches_direct_sum(spark, odd_dir):
         z = (r.x - v) / h
         want = n * w / (n * h) * (np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)).sum()
         assert math.isclose(r.density, want, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_values_of_each_text_column_are_counted_apart(spark, tmp_path, capsys):
+    rows = spark.createDataFrame([("x", "1"), ("x", None), ("y", "x")], "a string, b string")
+    rows.write.parquet(str(tmp_path / "rows"))
+    counts = value_counts(spark.read.parquet(str(tmp_path / "rows")), ["a", "b"])
+    assert sorted(map(tuple, counts.collect())) == [("a", "x", 2), ("a", "y", 1), ("b", "1", 1), ("b", "x", 1)]
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<a:string>" in plan and "ReadSchema: struct<b:string>" in plan
