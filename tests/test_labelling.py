@@ -137,6 +137,14 @@ def test_sketch_saves_scans_and_is_never_trusted(spark, monkeypatch):
     assert used[0] < used[1]
 
 
+def test_only_values_near_a_rank_are_put_in_buckets(spark, monkeypatch):
+    df = spark.range(20000).select(F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(7).alias("common"), F.col("id").alias("rare"))
+    searched, scan = [], quantiles._histogram
+    monkeypatch.setattr(quantiles, "_histogram", lambda df, intervals, buckets: searched.extend(intervals) or scan(df, intervals, buckets))
+    assert order_statistics(df, {"common": [9999], "rare": [9999]}) == {("common", 9999): 7.0, ("rare", 9999): 9999.0}
+    assert {interval.column for interval in searched} == {"rare"} and all(interval.hi - interval.lo < 400 for interval in searched)
+
+
 def test_split_ranks_tied_units_by_id(spark, monkeypatch):
     monkeypatch.setattr(splitting, "unit_key", lambda id_col, seed: F.lit(0.5))
     units = spark.createDataFrame([(f"u{i:03}", i % 2) for i in range(100)], "uid string, y int")
