@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from payrisk.operators.feature_state import NUM_PREFIX, RAW_INPUTS
 from payrisk.operators.scorecards import Scorecard
 from payrisk.operators.stages import FeatureBuilder, ScorecardModel
-from payrisk.plans import feature_jobs
+from payrisk.plans import common, feature_jobs
 from payrisk.session import feature_session
 from payrisk.sources import export_csv
 from payrisk.sources.versions import VersionedTables
@@ -106,3 +106,15 @@ def test_labels_are_joined_once_for_all_readers(spark, odd_dir, capsys):
     rows, _ = feature_jobs.fit_full(spark, odd_dir)
     rows.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_large_feeds_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
+    assert common.sized_session(spark, small_dir) is spark
+    rows = common.raw_transactions(spark, small_dir).count()
+    monkeypatch.setattr(common, "ROWS_PER_TASK", rows // 20)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    sized = common.sized_session(feature_session(spark), small_dir)
+    assert int(sized.conf.get("spark.sql.shuffle.partitions")) in (20, 21) and sized.conf.get("spark.sql.caseSensitive") == "true"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    jobs = [feature_jobs.labelled_once, feature_jobs.feature_label_projection]
+    assert all(int(job(spark, small_dir).sparkSession.conf.get("spark.sql.shuffle.partitions")) in (20, 21) for job in jobs)
