@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from payrisk.operators import profiling as prof
 from payrisk.operators.quantiles import exact_quantiles, numeric_value
-from payrisk.plans.common import raw_transactions
+from payrisk.plans.common import raw_transactions, sized_session
 from payrisk.session import run_dir, table_path
 from payrisk.sources.transactions import COLUMNS, NUMERIC_COLUMNS, STRING_COLUMNS
 
@@ -119,7 +119,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, distinct, top and freq of every text column."""
-    return prof.describe_categorical(raw(spark, data_dir), STRING_COLUMNS)
+    return prof.describe_categorical(raw(sized_session(spark, data_dir), data_dir), STRING_COLUMNS)
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most frequent values of every text column."""
-    return prof.top_values(raw(spark, data_dir), STRING_COLUMNS, 10)
+    return prof.top_values(raw(sized_session(spark, data_dir), data_dir), STRING_COLUMNS, 10)
 
 
 def fraud_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +300,7 @@ def profile_rows(df: DataFrame) -> list[tuple]:
 
 def profile_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the long profile table and return it as read back."""
-    df = raw(spark, data_dir)
+    df = raw(sized_session(spark, data_dir), data_dir)
     rows = profile_rows(df)
     out_dir = out_dir or run_dir(spark, "profile_transactions")
     spark.createDataFrame(rows, "column_name string, statistic string, value double").coalesce(1).write.parquet(out_dir)

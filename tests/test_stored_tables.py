@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from payrisk.operators.feature_state import NUM_PREFIX, RAW_INPUTS
 from payrisk.operators.scorecards import Scorecard
 from payrisk.operators.stages import FeatureBuilder, ScorecardModel
-from payrisk.plans import common, feature_jobs, scoring_jobs
+from payrisk.plans import common, feature_jobs, profile_jobs, scoring_jobs
 from payrisk.session import feature_session
 from payrisk.sources import export_csv
 from payrisk.sources.versions import VersionedTables
@@ -116,5 +116,5 @@ def test_large_feeds_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
     sized = common.sized_session(feature_session(spark), small_dir)
     assert int(sized.conf.get("spark.sql.shuffle.partitions")) in (20, 21) and sized.conf.get("spark.sql.caseSensitive") == "true"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    jobs = [feature_jobs.labelled_once, feature_jobs.feature_label_projection, scoring_jobs.backfill_csv_exports]
+    jobs = [feature_jobs.labelled_once, feature_jobs.feature_label_projection, scoring_jobs.backfill_csv_exports, profile_jobs.describe_categorical]
     assert all(int(job(spark, small_dir).sparkSession.conf.get("spark.sql.shuffle.partitions")) in (20, 21) for job in jobs)
